@@ -96,3 +96,137 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     if not _complete(spark, path):
         write_gold(gold_rows(attach_classes(silver(spark, root))), path, mode="overwrite")
     return read_gold(spark, path)
+
+
+# ----------------------------------------------------------------- SQL text
+# The same layers written as plain SQL over the bucket tables (DuckDB dialect),
+# used to check the Spark queries row for row. Each query module appends its
+# own SELECT to ``LAYERS_SQL``.
+
+def sql_ident(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def sql_cast(expr: str, data_type: str) -> str:
+    if data_type == "int":
+        return f"TRY_CAST(trunc(TRY_CAST({expr} AS DOUBLE)) AS INTEGER)"
+    if data_type == "double":
+        return f"TRY_CAST({expr} AS DOUBLE)"
+    if data_type == "timestamp":
+        return (f"CASE WHEN regexp_full_match({expr}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+                f"THEN try_strptime({expr}, '%d/%m/%Y %H:%M:%S') END")
+    return f"nullif({expr}, '')"
+
+
+def _files_sql(folder: str, table: str, min_rows: int) -> str:
+    n = len(folder)
+    return f"""
+files_{table} AS (
+  SELECT o.object_key,
+         split_part(substr(o.object_key, strpos(o.object_key, '{folder}') + {n}), '_', 1) AS day_key,
+         o.size_bytes, o.last_modified, o.etag,
+         coalesce(c.data_rows, 0) AS data_rows, h.header,
+         coalesce(c.data_rows, 0) >= {min_rows} AS accepted
+  FROM capture_objects o
+  LEFT JOIN (SELECT object_key, count(*) FILTER (WHERE line_no > 1) AS data_rows
+             FROM {table} GROUP BY object_key) c USING (object_key)
+  LEFT JOIN (SELECT object_key, line AS header FROM {table} WHERE line_no = 1) h USING (object_key)
+  WHERE strpos(o.object_key, '{folder}') > 0
+    AND length(substr(o.object_key, strpos(o.object_key, '{folder}') + {n})) > 0
+)"""
+
+
+def _layers_sql() -> str:
+    from flowtide.schema import FLOW_FIELDS, INCOMING_COLUMNS, INPUT_COLUMNS, silver_name
+    from flowtide.sources.bucket import CAPTURE_FOLDER, INCOMING_FOLDER, MIN_ROWS
+
+    def field(name: str) -> str:
+        return f"nullif(f[list_position(hdr, '{name}')], '')"
+
+    raw_cols = ",\n    ".join(f"{field(n)} AS {sql_ident(n)}" for n in INPUT_COLUMNS)
+    typed = ",\n    ".join(f"{sql_cast(sql_ident(n), t)} AS {sql_ident(n)}" for n, t in FLOW_FIELDS)
+    silver_cols = ",\n    ".join(f"{sql_ident(n)} AS {sql_ident(silver_name(n))}" for n in INPUT_COLUMNS)
+    types = dict(FLOW_FIELDS)
+    inc_raw = ",\n    ".join(f"{field(n)} AS {sql_ident(n)}" for n in INCOMING_COLUMNS)
+    inc_typed = ",\n    ".join(f"{sql_cast(sql_ident(n), types[n])} AS {sql_ident(silver_name(n))}"
+                               for n in INCOMING_COLUMNS)
+    return f"""{_files_sql(CAPTURE_FOLDER, 'capture_lines', MIN_ROWS)},
+capture_fields AS (
+  SELECT l.object_key, l.line_no, a.day_key AS date, string_split(a.header, ',') AS hdr,
+         string_split(l.line, ',') AS f
+  FROM capture_lines l JOIN files_capture_lines a USING (object_key)
+  WHERE a.accepted AND l.line_no > 1
+),
+raw AS (
+  SELECT object_key, line_no, date,
+    {raw_cols}
+  FROM capture_fields
+),
+bronze AS (
+  SELECT object_key, line_no,
+    {typed},
+    date
+  FROM raw WHERE nullif("Label", '') IS NOT NULL AND "Label" <> 'Label'
+),
+silver AS (
+  SELECT object_key, line_no,
+    {silver_cols},
+    split_part(date, '-', 1) AS "Week_Day"
+  FROM bronze
+),
+{_files_sql(INCOMING_FOLDER, 'incoming_lines', 0)[1:]},
+incoming_fields AS (
+  SELECT l.object_key, l.line_no, a.day_key AS date, string_split(a.header, ',') AS hdr,
+         string_split(l.line, ',') AS f
+  FROM incoming_lines l JOIN files_incoming_lines a USING (object_key)
+  WHERE l.line_no > 1 AND l.line <> a.header
+),
+incoming_raw AS (
+  SELECT object_key, line_no, date,
+    {inc_raw}
+  FROM incoming_fields
+),
+incoming AS (
+  SELECT object_key, line_no,
+    {inc_typed},
+    date
+  FROM incoming_raw
+)"""
+
+
+def numeric_finite_sql(prefix: str = "") -> str:
+    """SQL condition: every numeric silver column is finite and not null."""
+    from flowtide.schema import SILVER_NUMERIC
+    return " AND ".join(f"coalesce(isfinite(CAST({prefix}{sql_ident(c)} AS DOUBLE)), false)"
+                        for c in SILVER_NUMERIC)
+
+
+LAYERS_SQL = _layers_sql()
+
+# Class index of every label by falling frequency over silver, ties by label.
+LABEL_DICTIONARY_CTE = """
+label_dictionary AS (
+  SELECT "Label", CAST(row_number() OVER (ORDER BY flows DESC, "Label") - 1 AS DOUBLE) AS "Ataque",
+         flows
+  FROM (SELECT "Label", count(*) AS flows FROM silver GROUP BY "Label")
+)"""
+
+
+def _gold_cte() -> str:
+    from flowtide.schema import GOLD_FEATURES
+    cols = ", ".join(f's.{sql_ident(c)}' for c in GOLD_FEATURES)
+    return f"""
+gold AS (
+  SELECT s.object_key, s.line_no, {cols}, d."Ataque"
+  FROM silver s JOIN label_dictionary d USING ("Label")
+  WHERE {numeric_finite_sql('s.')}
+),
+split AS (
+  SELECT *, CASE WHEN b < 60 THEN 'train' WHEN b < 80 THEN 'validation' ELSE 'test' END AS split
+  FROM (SELECT *, ('0x' || substr(md5('35092:' || object_key || ':' || CAST(line_no AS VARCHAR)), 1, 8))::BIGINT % 100 AS b
+        FROM gold)
+)"""
+
+
+GOLD_SQL = f"WITH {LAYERS_SQL},{LABEL_DICTIONARY_CTE},{_gold_cte()}"
+SILVER_SQL = f"WITH {LAYERS_SQL}"

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.catalog import bucket
+from flowtide.catalog.bucket import SILVER_SQL, sql_ident
 from flowtide.catalog.learning import SEED, _trained
 from flowtide.plans import detection, layers
+from flowtide.schema import GOLD_FEATURES
 
 
 def parse_incoming_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +38,24 @@ def incoming_file_report(spark: SparkSession, root: str) -> DataFrame:
     lines = bucket.incoming_lines(spark, root)
     flows = detection.parse_incoming_flows(objects, lines)
     return detection.incoming_file_report(objects, lines, flows)
+
+
+# ----------------------------------------------------------- reference SQL
+# What each query returns, stated in plain SQL over the bucket tables.
+
+_GOLD_FINITE = " AND ".join(f"coalesce(isfinite(CAST({sql_ident(c)} AS DOUBLE)), false)"
+                            for c in GOLD_FEATURES)
+
+PARSE_INCOMING_FLOWS_SQL = SILVER_SQL + """
+SELECT * FROM incoming"""
+
+INCOMING_FILE_REPORT_SQL = SILVER_SQL + f"""
+SELECT f.object_key, f.last_modified,
+       CAST(coalesce(len(string_split(f.header, ',')), 0) AS INTEGER) AS header_columns,
+       coalesce(r.data_rows, 0) AS data_rows, coalesce(r.unscorable, 0) AS unscorable,
+       (SELECT min(o.object_key) FROM files_incoming_lines o
+        WHERE o.etag = f.etag AND o.object_key <> f.object_key) AS duplicate_of
+FROM files_incoming_lines f
+LEFT JOIN (SELECT object_key, count(*) AS data_rows,
+                  count(*) FILTER (WHERE NOT ({_GOLD_FINITE})) AS unscorable
+           FROM incoming GROUP BY 1) r USING (object_key)"""

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.catalog import bucket
+from flowtide.catalog.bucket import GOLD_SQL, LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL
+from flowtide.catalog.bucket import sql_cast as _cast
+from flowtide.catalog.bucket import sql_ident as _q
 from flowtide.operators import quality
 from flowtide.operators.features import label_dictionary as rank_labels
 from flowtide.plans import layers
 from flowtide.sources import bucket as files_src
+from flowtide.schema import KEY, WEEK_DAY
 from flowtide.sources.lake import lake_for, list_partitions as partitions_of
 
 
@@ -46,7 +50,8 @@ def build_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """The analysis table: underscored names and the weekday token."""
-    return bucket.silver(spark, root)
+    stored = bucket.silver(spark, root)
+    return stored.select(*KEY, *layers.silver_names(), WEEK_DAY)
 
 
 def label_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +102,76 @@ def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_partition_count(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("Label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ----------------------------------------------------------- reference SQL
+# What each query returns, stated in plain SQL over the bucket tables.
+
+DISCOVER_CAPTURE_FILES_SQL = "WITH " + LAYERS_SQL + """
+SELECT object_key, day_key, size_bytes, size_bytes / 1048576.0 AS size_mib FROM files_capture_lines"""
+
+GATE_SMALL_FILES_SQL = "WITH " + LAYERS_SQL + """
+SELECT object_key, day_key, data_rows, accepted FROM files_capture_lines"""
+
+HEADER_SIGNATURES_SQL = "WITH " + LAYERS_SQL + """
+SELECT header, CAST(len(string_split(header, ',')) AS INTEGER) AS header_columns,
+       list_contains(string_split(header, ','), 'Label') AS has_label,
+       count(*) AS files, CAST(sum(data_rows) AS BIGINT) AS data_rows, min(object_key) AS first_key
+FROM files_capture_lines WHERE header IS NOT NULL GROUP BY header"""
+
+LIST_PARTITIONS_SQL = SILVER_SQL + """
+SELECT 'date=' || date AS partition, count(*) AS rows FROM bronze GROUP BY date"""
+
+LABEL_DICTIONARY_SQL = "WITH " + LAYERS_SQL + "," + LABEL_DICTIONARY_CTE + """
+SELECT "Label", "Ataque", flows FROM label_dictionary"""
+
+CAPTURE_DAY_CHECK_SQL = SILVER_SQL + """
+SELECT date, split_part(date, '-', 1) AS week_day_token,
+       dayname(strptime(substr(date, strpos(date, '-') + 1), '%d-%m-%Y')) AS calendar_weekday,
+       count(*) AS rows, count(*) FILTER (WHERE "Timestamp" IS NULL) AS null_time,
+       count(*) FILTER (WHERE CAST("Timestamp" AS DATE)
+                              <> CAST(strptime(substr(date, strpos(date, '-') + 1), '%d-%m-%Y') AS DATE))
+         AS other_day
+FROM bronze GROUP BY date"""
+
+
+def _quarantine_sql() -> str:
+    from flowtide.schema import FLOW_FIELDS
+    checks = ", ".join(
+        f"CASE WHEN {_q(n)} IS NOT NULL AND {_cast(_q(n), t)} IS NULL THEN '{n}' END"
+        for n, t in FLOW_FIELDS if t != "string")
+    return SILVER_SQL + f"""
+SELECT object_key, line_no, date, bad_columns, CAST(len(bad_columns) AS INTEGER) AS n_bad FROM (
+  SELECT object_key, line_no, date, list_filter([{checks}], lambda x: x IS NOT NULL) AS bad_columns
+  FROM raw WHERE "Label" IS NOT NULL AND "Label" <> 'Label')
+WHERE len(bad_columns) > 0"""
+
+
+def _daily_quality_sql() -> str:
+    from flowtide.schema import FLOW_FIELDS, NUMERIC_COLUMNS
+    types = dict(FLOW_FIELDS)
+    typed = [f"CAST({_cast(_q(n), types[n])} AS DOUBLE)" for n in NUMERIC_COLUMNS]
+    any_null = " OR ".join(f"{t} IS NULL" for t in typed)
+    any_nonfinite = " OR ".join(f"coalesce(NOT isfinite({t}), false)" for t in typed)
+    all_finite = " AND ".join(f"coalesce(isfinite({t}), false)" for t in typed)
+    bronze = "(\"Label\" IS NOT NULL AND \"Label\" <> 'Label')"
+    return SILVER_SQL + f"""
+SELECT date, count(*) AS raw_rows, count(*) FILTER (WHERE "Label" = 'Label') AS header_rows,
+       count(*) FILTER (WHERE {bronze}) AS bronze_rows,
+       count(*) FILTER (WHERE {bronze} AND ({any_null})) AS null_rows,
+       count(*) FILTER (WHERE {bronze} AND ({any_nonfinite})) AS nonfinite_rows,
+       count(*) FILTER (WHERE {bronze} AND ({all_finite})) AS gold_rows
+FROM raw GROUP BY date"""
+
+
+QUARANTINE_BAD_VALUES_SQL = _quarantine_sql()
+DAILY_QUALITY_REPORT_SQL = _daily_quality_sql()
+
+BUILD_BRONZE_SQL = SILVER_SQL + """
+SELECT * FROM bronze"""
+
+BUILD_SILVER_SQL = SILVER_SQL + """
+SELECT * FROM silver"""
+
+BUILD_GOLD_SQL = GOLD_SQL + """
+SELECT * EXCLUDE (b, split) FROM split"""

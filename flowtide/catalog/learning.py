@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.catalog import bucket
+from flowtide.catalog.bucket import GOLD_SQL, sql_ident
 from flowtide.operators import evaluation, features, models
 from flowtide.plans import layers, learning
 from flowtide.schema import CLASS, GOLD_FEATURES, KEY
@@ -206,3 +207,79 @@ def save_model_run(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
         raise RuntimeError("reloaded model scores differently from the saved one")
     return stored_report.select("model", "split", "rows", "accuracy", "weighted_precision",
                                 "weighted_recall", "weighted_f1")
+
+
+# ----------------------------------------------------------- reference SQL
+# What each query returns, stated in plain SQL over the bucket tables.
+
+DISTINCT_CLASSES_SQL = GOLD_SQL + """
+SELECT DISTINCT "Ataque" FROM gold"""
+
+CLASS_COUNT_SQL = GOLD_SQL + """
+SELECT count(DISTINCT "Ataque") AS classes, CAST(max("Ataque") + 1 AS INTEGER) AS output_size FROM gold"""
+
+SPLIT_DATASET_SQL = GOLD_SQL + """
+SELECT object_key, line_no, "Ataque", split FROM split"""
+
+SPLIT_SIZES_SQL = GOLD_SQL + """
+SELECT s.split, count(t.split) AS rows
+FROM (VALUES ('train'), ('validation'), ('test')) s(split) LEFT JOIN split t USING (split)
+GROUP BY s.split"""
+
+SPLIT_CLASS_BALANCE_SQL = GOLD_SQL + """
+SELECT split, "Ataque", rows, rows / sum(rows) OVER (PARTITION BY split) AS share
+FROM (SELECT split, "Ataque", count(*) AS rows FROM split GROUP BY 1, 2)"""
+
+REINDEX_CLASSES_SQL = GOLD_SQL + """,
+train_rank AS (
+  SELECT "Ataque", CAST(row_number() OVER (ORDER BY n DESC, CAST("Ataque" AS VARCHAR)) - 1 AS DOUBLE) AS idx
+  FROM (SELECT "Ataque", count(*) AS n FROM split WHERE split = 'train' GROUP BY 1))
+SELECT s.object_key, s.line_no, s.split, s."Ataque",
+       coalesce(r.idx, CAST((SELECT count(*) FROM train_rank) AS DOUBLE)) AS "Ataque_idx"
+FROM split s LEFT JOIN train_rank r USING ("Ataque")"""
+
+
+def _assemble_sql() -> str:
+    feats = ", ".join(f"CAST({sql_ident(c)} AS DOUBLE)" for c in GOLD_FEATURES)
+    return GOLD_SQL + f"""
+SELECT object_key, line_no, [{feats}] AS features, "Ataque" FROM gold"""
+
+
+ASSEMBLE_FEATURES_SQL = _assemble_sql()
+
+_STAND_IN = """,
+pairs AS (SELECT "Ataque" AS label,
+                 CASE WHEN "Fwd_Seg_Size_Min" = 20 THEN 0.0 ELSE "Ataque" END AS prediction
+          FROM split WHERE split = 'validation'),
+cm AS (SELECT label, prediction, count(*) AS count FROM pairs GROUP BY 1, 2),
+classes AS (SELECT label AS c FROM cm UNION SELECT prediction FROM cm),
+pc AS (
+  SELECT c AS class_index,
+         coalesce((SELECT sum(count) FROM cm WHERE label = c), 0) AS support,
+         coalesce((SELECT sum(count) FROM cm WHERE prediction = c), 0) AS predicted,
+         coalesce((SELECT sum(count) FROM cm WHERE label = c AND prediction = c), 0) AS tp
+  FROM classes),
+pm AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0.0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support END AS recall FROM pc),
+pf AS (
+  SELECT *, CASE WHEN recall IS NULL THEN NULL WHEN precision + recall = 0 THEN 0.0
+                 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM pm)"""
+
+CONFUSION_MATRIX_SQL = GOLD_SQL + _STAND_IN + """
+SELECT label, prediction, count FROM cm"""
+
+ACCURACY_SQL = GOLD_SQL + _STAND_IN + """
+SELECT sum(tp) / sum(support) AS accuracy FROM pf WHERE support > 0"""
+
+WEIGHTED_PRECISION_SQL = GOLD_SQL + _STAND_IN + """
+SELECT sum(support * precision) / sum(support) AS weighted_precision FROM pf WHERE support > 0"""
+
+WEIGHTED_RECALL_SQL = GOLD_SQL + _STAND_IN + """
+SELECT sum(support * recall) / sum(support) AS weighted_recall FROM pf WHERE support > 0"""
+
+WEIGHTED_F1_SQL = GOLD_SQL + _STAND_IN + """
+SELECT sum(support * f1) / sum(support) AS weighted_f1 FROM pf WHERE support > 0"""
+
+PER_CLASS_METRICS_SQL = GOLD_SQL + _STAND_IN + """
+SELECT class_index, support, predicted, precision, recall, f1 FROM pf"""

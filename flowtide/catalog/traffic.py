@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.catalog import bucket
+from flowtide.catalog.bucket import LAYERS_SQL as _L
+from flowtide.catalog.bucket import SILVER_SQL as _S
 from flowtide.operators import traffic
 from flowtide.operators.cleaning import filter_time_range
 from flowtide.schema import LABEL, WEEK_DAY
@@ -85,3 +87,75 @@ def attack_share_by_day(spark: SparkSession, root: str) -> DataFrame:
 def traffic_by_day_protocol_label(spark: SparkSession, root: str) -> DataFrame:
     """Flows, packets, bytes and duration per day, protocol and label."""
     return traffic.traffic_by_day_protocol_label(bucket.bronze(spark, root))
+
+
+# ----------------------------------------------------------- reference SQL
+# What each query returns, stated in plain SQL over the bucket tables.
+
+COUNT_BY_WEEKDAY_SQL = _S + """
+SELECT "Week_Day", count(*) AS flows FROM silver GROUP BY 1"""
+
+COUNT_BY_WEEKDAY_LABEL_SQL = _S + """
+SELECT "Week_Day", "Label", count(*) AS count FROM silver GROUP BY 1, 2"""
+
+COUNT_BY_WEEKDAY_LABEL_PROTOCOL_SQL = _S + """
+SELECT "Week_Day", "Label", "Protocol", count(*) AS count FROM silver GROUP BY 1, 2, 3"""
+
+TOP_PROTOCOL_BY_WEEKDAY_SQL = _S + """
+SELECT "Week_Day", "Label", "Protocol" AS protocolo_mas_usado, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY "Week_Day"
+                               ORDER BY count DESC, "Label", "Protocol" NULLS FIRST) AS rk
+  FROM (SELECT "Week_Day", "Label", "Protocol", count(*) AS count FROM silver GROUP BY 1, 2, 3))
+WHERE rk = 1"""
+
+ATTACK_DAY_SQL = _S + """
+SELECT "Label", dia_del_ataque FROM (
+  SELECT "Label", "Week_Day" AS dia_del_ataque,
+         row_number() OVER (PARTITION BY "Label"
+                            ORDER BY "Timestamp" IS NULL, "Timestamp", "Week_Day") AS rk
+  FROM silver) WHERE rk = 1"""
+
+WEEKDAY_LABEL_PAIRS_SQL = _S + """
+SELECT DISTINCT "Week_Day", "Label" FROM silver"""
+
+_RANGE = """
+in_range AS (SELECT * FROM silver
+             WHERE "Timestamp" BETWEEN TIMESTAMP '2026-10-13 00:00:00' AND TIMESTAMP '2026-10-27 00:00:00'),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, "Label") AS INTEGER) AS rank, "Label", count
+           FROM (SELECT "Label", count(*) AS count FROM in_range GROUP BY 1))"""
+
+TOP_LABELS_SQL = "WITH " + _L + "," + _RANGE + """
+SELECT rank, "Label", count FROM ranked WHERE rank <= 3"""
+
+LABEL_PIVOT_SQL = "WITH " + _L + "," + _RANGE + """
+SELECT "Week_Day",
+  count(*) FILTER (WHERE "Label" = 'Benign') AS "Benign",
+  count(*) FILTER (WHERE "Label" = 'DDoS-UDP-Flood') AS "DDoS_UDP_Flood",
+  count(*) FILTER (WHERE "Label" = 'DDoS-HTTP-Flood') AS "DDoS_HTTP_Flood"
+FROM in_range WHERE "Label" IN (SELECT "Label" FROM ranked WHERE rank <= 3)
+GROUP BY 1"""
+
+STACKED_LABEL_COUNTS_SQL = "WITH " + _L + "," + _RANGE + """,
+days AS (SELECT DISTINCT "Week_Day" FROM in_range),
+top AS (SELECT rank, "Label" FROM ranked WHERE rank <= 2),
+cells AS (
+  SELECT d."Week_Day", t."Label", t.rank,
+         (SELECT count(*) FROM in_range r WHERE r."Week_Day" = d."Week_Day" AND r."Label" = t."Label") AS count
+  FROM days d, top t)
+SELECT "Week_Day", "Label", rank, count,
+       CAST(coalesce(sum(count) OVER (PARTITION BY "Week_Day" ORDER BY rank
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS base
+FROM cells"""
+
+ATTACK_SHARE_BY_DAY_SQL = _S + """
+SELECT date, count(*) AS flows, count(*) FILTER (WHERE "Label" = 'Benign') AS benign,
+       (count(*) - count(*) FILTER (WHERE "Label" = 'Benign')) / count(*) AS attack_share,
+       count(DISTINCT "Label") AS distinct_labels
+FROM bronze GROUP BY date"""
+
+TRAFFIC_BY_DAY_PROTOCOL_LABEL_SQL = _S + """
+SELECT date, "Protocol", "Label", count(*) AS flows,
+       CAST(sum("Tot Fwd Pkts") AS BIGINT) AS fwd_pkts, CAST(sum("Tot Bwd Pkts") AS BIGINT) AS bwd_pkts,
+       sum("TotLen Fwd Pkts") AS fwd_bytes, sum("TotLen Bwd Pkts") AS bwd_bytes,
+       CAST(sum("Flow Duration") AS BIGINT) AS duration_us
+FROM bronze GROUP BY 1, 2, 3"""

@@ -303,7 +303,9 @@ def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> Da
                f"CASE WHEN sd{i} * st > 0 THEN cv{i} / (sd{i} * st) END)"
                for i, c in enumerate(columns)]
     long = _unpivot(row, entries).withColumn("abs_r", F.abs("r"))
-    w = Window.orderBy(F.col("abs_r").desc_nulls_last(), F.col("column_name").asc())
+    # |r| is ranked at 12 decimals, so columns that are copies of each other
+    # (equal |r| up to rounding noise) tie and are ordered by name
+    w = Window.orderBy(F.round("abs_r", 12).desc_nulls_last(), F.col("column_name").asc())
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
