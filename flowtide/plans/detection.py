@@ -11,7 +11,14 @@ from flowtide.operators.cleaning import conform_to_schema, normalize_names
 from flowtide.operators.features import MAX_BROADCAST_LABELS
 from flowtide.operators.models import score
 from flowtide.schema import BENIGN, CLASS, DAY, FLOW_FIELDS, GOLD_FEATURES, INCOMING_COLUMNS, KEY, LABEL
-from flowtide.sources.bucket import INCOMING_FOLDER, capture_files, discover_files, parse_lines
+from flowtide.functions.columns import capture_key
+from flowtide.sources.bucket import (
+    INCOMING_FOLDER,
+    capture_files,
+    discover_files,
+    file_line_summary,
+    parse_lines,
+)
 
 INCOMING_FIELDS = [(n, t) for n, t in FLOW_FIELDS if n != LABEL]
 
@@ -22,13 +29,26 @@ def incoming_files(objects: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def parse_incoming_flows(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed flows of the incoming files: fields bound by each file's header,
-    lines repeating the header dropped, then the 79 declared columns cast with
-    the bronze rules and named as in silver. Keeps the row key and ``date``."""
+    """Typed flows of the incoming files of a bucket (see :func:`type_incoming_lines`)."""
     files = incoming_files(objects, lines)
     bound = discover_files(objects, INCOMING_FOLDER).count()
-    raw = parse_lines(lines, files, INCOMING_COLUMNS,
-                      files_bound=bound, drop_header_lines=True)
+    return type_incoming_lines(lines, files, bound)
+
+
+def type_incoming_lines(lines: DataFrame, files: DataFrame | None = None,
+                        files_bound: int | None = None) -> DataFrame:
+    """Typed flows of incoming files: fields bound by each file's header, lines
+    repeating the header dropped, then the 79 declared columns cast with the
+    bronze rules and named as in silver. Keeps the row key and ``date``.
+
+    ``files`` (object key, day key, header) defaults to a summary of ``lines``
+    themselves, as when whole files arrive one batch at a time.
+    """
+    if files is None:
+        files = file_line_summary(lines).withColumn(
+            "day_key", capture_key(F.col("object_key"), INCOMING_FOLDER))
+    raw = parse_lines(lines, files, INCOMING_COLUMNS, files_bound=files_bound,
+                      drop_header_lines=True, keep_empty=True)
     return normalize_names(conform_to_schema(raw, INCOMING_FIELDS))
 
 
