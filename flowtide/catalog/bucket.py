@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.operators.features import attach_classes, gold_rows
 from flowtide.plans.layers import (
-    bronze_from_bucket,
+    build_bronze,
     build_silver,
+    ingest_raw_captures,
+    read_raw,
+    write_raw,
     read_bronze,
     read_gold,
     read_silver,
@@ -70,13 +73,21 @@ def _paths(spark: SparkSession, root: str) -> tuple[Lake, str]:
     return lake_for(spark, root), version_stamp(spark, root)
 
 
+def raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw layer of the bucket's accepted capture files, as stored."""
+    lake, stamp = _paths(spark, root)
+    path = lake.path(f"raw-{stamp}")
+    if not _complete(spark, path):
+        write_raw(ingest_raw_captures(objects(spark, root), capture_lines(spark, root)), path)
+    return read_raw(spark, path)
+
+
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed flows of the bucket's accepted capture files, as stored."""
     lake, stamp = _paths(spark, root)
     path = lake.path(f"bronze-{stamp}")
     if not _complete(spark, path):
-        write_bronze(bronze_from_bucket(objects(spark, root), capture_lines(spark, root)),
-                     path, mode="overwrite")
+        write_bronze(build_bronze(raw(spark, root)), path, mode="overwrite")
     return read_bronze(spark, path)
 
 

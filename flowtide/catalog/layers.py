@@ -38,11 +38,6 @@ def header_signatures(spark: SparkSession, root: str) -> DataFrame:
     return quality.header_signatures(_files(spark, root))
 
 
-def ingest_raw_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Raw layer rows: accepted capture lines as text fields plus the day key."""
-    return layers.ingest_raw_captures(bucket.objects(spark, root), bucket.capture_lines(spark, root))
-
-
 def build_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed flows of the accepted capture files."""
     return bucket.bronze(spark, root)
@@ -82,9 +77,8 @@ def list_partitions(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
     """Flows whose text fails its declared type, stored in their own table."""
     lake = lake_for(spark, root)
-    raw = layers.ingest_raw_captures(bucket.objects(spark, root), bucket.capture_lines(spark, root),
-                                     columns=layers.INPUT_COLUMNS)
-    quality.quarantine_bad_values(raw).write.mode("overwrite").parquet(lake.quarantine)
+    quality.quarantine_bad_values(bucket.raw(spark, root)).write.mode("overwrite").parquet(
+        lake.quarantine)
     return spark.read.parquet(lake.quarantine)
 
 
@@ -95,9 +89,12 @@ def capture_day_check(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per day: raw, header, typed, null, non-finite and gold row counts."""
-    raw = layers.ingest_raw_captures(bucket.objects(spark, root), bucket.capture_lines(spark, root),
-                                     columns=layers.INPUT_COLUMNS)
-    return quality.daily_quality_report(raw)
+    return quality.daily_quality_report(bucket.raw(spark, root))
+
+
+def ingest_raw_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Raw layer rows: accepted capture lines as text fields plus the day key."""
+    return bucket.raw(spark, root)
 
 
 def silver_partition_count(spark: SparkSession, path: str) -> DataFrame:
