@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +112,14 @@ def gold_schema() -> T.StructType:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return read_layer(spark, path)
+    """Raw rows as stored, with whatever extra header columns they carry. A raw
+    write of no rows leaves no data files; it reads back empty with the declared
+    columns."""
+    try:
+        return read_layer(spark, path)
+    except AnalysisException:
+        fields = _KEY_FIELDS + [T.StructField(n, T.StringType()) for n in INPUT_COLUMNS]
+        return spark.read.schema(T.StructType(fields + [T.StructField(DAY, T.StringType())])).parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
