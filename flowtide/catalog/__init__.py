@@ -3,7 +3,7 @@
 Every query is a function ``(spark, root)``: ``root`` is a folder holding
 ``capture_objects``, ``capture_lines`` and ``incoming_lines`` as Parquet. Each
 reads those tables, runs the library's operators and returns a DataFrame.
-Queries that store layers, models or alerts write them into the lake folder
-that :func:`flowtide.sources.lake.lake_for` places in the session's shared
-checkpoint folder.
+Queries share one lake per version of the bucket tables, placed by
+:func:`flowtide.catalog.bucket.lake` in the session's shared checkpoint folder:
+each layer is built once, stored, and read by every later query.
 """

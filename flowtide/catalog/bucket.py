@@ -12,18 +12,17 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtide.operators.features import attach_classes, gold_rows
 from flowtide.plans.layers import (
     build_bronze,
     build_silver,
     ingest_raw_captures,
     read_raw,
     write_raw,
+    publish_gold,
     read_bronze,
     read_gold,
     read_silver,
     write_bronze,
-    write_gold,
     write_silver,
 )
 from flowtide.sources.bucket import read_table
@@ -69,14 +68,14 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _paths(spark: SparkSession, root: str) -> tuple[Lake, str]:
-    return lake_for(spark, root), version_stamp(spark, root)
+def lake(spark: SparkSession, root: str) -> Lake:
+    """The lake of the bucket's current version of its tables."""
+    return Lake(f"{lake_for(spark, root).root}/v-{version_stamp(spark, root)}")
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw layer of the bucket's accepted capture files, as stored."""
-    lake, stamp = _paths(spark, root)
-    path = lake.path(f"raw-{stamp}")
+    path = lake(spark, root).raw
     if not _complete(spark, path):
         write_raw(ingest_raw_captures(objects(spark, root), capture_lines(spark, root)), path)
     return read_raw(spark, path)
@@ -84,8 +83,7 @@ def raw(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed flows of the bucket's accepted capture files, as stored."""
-    lake, stamp = _paths(spark, root)
-    path = lake.path(f"bronze-{stamp}")
+    path = lake(spark, root).bronze
     if not _complete(spark, path):
         write_bronze(build_bronze(raw(spark, root)), path, mode="overwrite")
     return read_bronze(spark, path)
@@ -93,20 +91,18 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of the bucket's capture files, as stored (``Label`` last)."""
-    lake, stamp = _paths(spark, root)
-    path = lake.path(f"silver-{stamp}")
+    path = lake(spark, root).silver
     if not _complete(spark, path):
         write_silver(build_silver(bronze(spark, root)), path, mode="overwrite")
     return read_silver(spark, path)
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows of the bucket, as stored, classes indexed over all silver rows."""
-    lake, stamp = _paths(spark, root)
-    path = lake.path(f"gold-{stamp}")
-    if not _complete(spark, path):
-        write_gold(gold_rows(attach_classes(silver(spark, root))), path, mode="overwrite")
-    return read_gold(spark, path)
+    """Gold rows of the bucket, as stored with their label dictionary beside them."""
+    where = lake(spark, root)
+    if not _complete(spark, where.gold) or not _complete(spark, where.labels):
+        return publish_gold(spark, silver(spark, root), where)
+    return read_gold(spark, where.gold)
 
 
 # ----------------------------------------------------------------- SQL text

@@ -14,7 +14,7 @@ from flowtide.operators.features import label_dictionary as rank_labels
 from flowtide.plans import layers
 from flowtide.sources import bucket as files_src
 from flowtide.schema import KEY, WEEK_DAY
-from flowtide.sources.lake import lake_for, list_partitions as partitions_of
+from flowtide.sources.lake import list_partitions as partitions_of
 
 
 def discover_capture_files(spark: SparkSession, root: str) -> DataFrame:
@@ -56,27 +56,24 @@ def label_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows, stored partitioned by class index with the label dictionary beside."""
-    lake = lake_for(spark, root)
-    return layers.publish_gold(spark, bucket.silver(spark, root), lake)
+    return layers.publish_gold(spark, bucket.silver(spark, root), bucket.lake(spark, root))
 
 
 def rebuild_all_layers(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild raw, bronze, silver and gold from the bucket, replacing earlier contents."""
-    lake = lake_for(spark, root)
     return layers.rebuild_all_layers(spark, bucket.objects(spark, root),
-                                     bucket.capture_lines(spark, root), lake)
+                                     bucket.capture_lines(spark, root), bucket.lake(spark, root))
 
 
 def list_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Partitions of the stored bronze table with their row counts."""
-    lake = lake_for(spark, root)
-    layers.write_bronze(bucket.bronze(spark, root), lake.bronze, mode="overwrite")
-    return partitions_of(spark, lake.bronze)
+    bucket.bronze(spark, root)
+    return partitions_of(spark, bucket.lake(spark, root).bronze)
 
 
 def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
     """Flows whose text fails its declared type, stored in their own table."""
-    lake = lake_for(spark, root)
+    lake = bucket.lake(spark, root)
     quality.quarantine_bad_values(bucket.raw(spark, root)).write.mode("overwrite").parquet(
         lake.quarantine)
     return spark.read.parquet(lake.quarantine)

@@ -12,7 +12,7 @@ from flowtide.catalog.bucket import GOLD_SQL, sql_ident
 from flowtide.operators import evaluation, features, models
 from flowtide.plans import layers, learning
 from flowtide.schema import CLASS, GOLD_FEATURES, KEY
-from flowtide.sources.lake import Lake, lake_for
+from flowtide.sources.lake import Lake
 
 SEED = models.FOREST_SEED
 
@@ -23,10 +23,9 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_gold(spark: SparkSession, root: str) -> tuple[DataFrame, Lake]:
-    """Gold rows published with their label dictionary, read back from the lake,
-    so model training starts from a short lineage over Parquet files."""
-    lake = lake_for(spark, root)
-    return layers.publish_gold(spark, bucket.silver(spark, root), lake), lake
+    """Gold rows and the lake holding them with their label dictionary, so model
+    training starts from a short lineage over Parquet files."""
+    return bucket.gold(spark, root), bucket.lake(spark, root)
 
 
 def distinct_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +80,7 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_feature_stages(spark: SparkSession, root: str) -> DataFrame:
     """Re-indexer and feature packer fitted on train, stored, reloaded and applied."""
-    lake = lake_for(spark, root)
+    lake = bucket.lake(spark, root)
     split = _split(spark, root)
     model = features.fit_feature_stages(split.where(F.col("split") == "train"))
     path = lake.path("feature_stages")
