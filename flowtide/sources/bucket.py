@@ -156,3 +156,41 @@ def parse_lines(lines: DataFrame, files: DataFrame, columns: list[str],
         else:
             out.append(f"nullif({field}, '') AS {quoted(name)}")
     return data.selectExpr(*out)
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Listing of the files below ``root`` (any Hadoop-compatible path), in the
+    shape of a bucket listing: key relative to ``root``, size, upload time.
+
+    Only file metadata is read (the content column is pruned). ``etag`` is not
+    known from a file system and is null; ``storage_class`` is ``STANDARD``.
+    """
+    base = root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
+             .select("path", "length", "modificationTime"))
+    path = F.url_decode(F.col("path"))
+    key = F.substring_index(path, base.split("://")[-1] + "/", -1)
+    return files.select(key.alias("object_key"), F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("last_modified"),
+                        F.lit(None).cast("string").alias("etag"),
+                        F.lit("STANDARD").alias("storage_class"))
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the CSV files below ``root`` as a lines table (``object_key``,
+    ``line_no`` from 1, ``line``).
+
+    Each file is read whole into one row and split into numbered lines, so line
+    numbers are exact; a file must fit in one task's memory.
+    """
+    base = root.rstrip("/")
+    text = (spark.read.format("text").option("wholetext", True)
+            .option("recursiveFileLookup", True).load(base))
+    path = F.url_decode(F.col("_metadata.file_path"))
+    key = F.substring_index(path, base.split("://")[-1] + "/", -1)
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    return (text.select(key.alias("object_key"),
+                        F.when(F.col("value") == "", F.array().cast("array<string>"))
+                        .otherwise(F.split(body, r"\r?\n")).alias("_lines"))
+            .select("object_key", F.posexplode("_lines").alias("pos", "line"))
+            .select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
