@@ -40,7 +40,7 @@ def incoming_file_report(spark: SparkSession, root: str) -> DataFrame:
     return detection.incoming_file_report(objects, lines, flows)
 
 
-# ----------------------------------------------------------- reference SQL
+# -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 
 _GOLD_FINITE = " AND ".join(f"coalesce(isfinite(CAST({sql_ident(c)} AS DOUBLE)), false)"

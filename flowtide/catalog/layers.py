@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowtide.catalog import bucket
 from flowtide.catalog.bucket import GOLD_SQL, LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL
@@ -94,11 +93,7 @@ def ingest_raw_captures(spark: SparkSession, root: str) -> DataFrame:
     return bucket.raw(spark, root)
 
 
-def silver_partition_count(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("Label").agg(F.count(F.lit(1)).alias("rows"))
-
-
-# ----------------------------------------------------------- reference SQL
+# -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 
 DISCOVER_CAPTURE_FILES_SQL = "WITH " + LAYERS_SQL + """

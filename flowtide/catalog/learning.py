@@ -208,7 +208,7 @@ def save_model_run(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
                                 "weighted_recall", "weighted_f1")
 
 
-# ----------------------------------------------------------- reference SQL
+# -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 
 DISTINCT_CLASSES_SQL = GOLD_SQL + """

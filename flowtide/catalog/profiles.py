@@ -71,7 +71,7 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
     return profiling.target_correlation(_indexed_finite(spark, root), SILVER_NUMERIC, CLASS)
 
 
-# ----------------------------------------------------------- reference SQL
+# -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 
 def _unpivot_sql(select_per_column) -> str:

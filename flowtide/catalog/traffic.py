@@ -89,7 +89,7 @@ def traffic_by_day_protocol_label(spark: SparkSession, root: str) -> DataFrame:
     return traffic.traffic_by_day_protocol_label(bucket.bronze(spark, root))
 
 
-# ----------------------------------------------------------- reference SQL
+# -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 
 COUNT_BY_WEEKDAY_SQL = _S + """

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from flowtide.functions.columns import all_finite, lenient_cast, lenient_cast_sql, quoted
 from flowtide.schema import (
-    BRONZE_TYPES,
     CLASS,
     DAY,
     FLOW_FIELDS,
@@ -88,7 +87,3 @@ def filter_time_range(df: DataFrame, start: str, end: str, column: str = TIMESTA
 def filter_finite(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Keep rows in which no listed column is null, NaN or infinite."""
     return df.where(all_finite(list(columns)))
-
-
-def bronze_types() -> dict[str, str]:
-    return dict(BRONZE_TYPES)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowtide.functions.columns import all_finite, is_finite_sql, quoted, sql_string
+from flowtide.functions.columns import is_finite_sql, quoted, sql_string
 from flowtide.schema import KEY, SILVER_NUMERIC
 
 _INF = float("inf")
@@ -307,7 +307,3 @@ def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> Da
     # (equal |r| up to rounding noise) tie and are ordered by name
     w = Window.orderBy(F.round("abs_r", 12).desc_nulls_last(), F.col("column_name").asc())
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def finite_rows(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
-    return df.where(all_finite(list(columns)))
