@@ -121,11 +121,12 @@ def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
 
     Distributed and memory-bounded. When the column holds at most
     ``MAX_BAND_ROWS`` values, its distinct values with their counts settle all
-    ranks at once. Otherwise an approximate quantile sketch brackets each rank
-    in a value band, the band is narrowed by further sketches over the band
-    alone while it holds more than ``MAX_BAND_ROWS`` rows, and then the
-    band's distinct values with their counts (a bounded table) give the exact
-    rank. Each round is one pass over the one column.
+    ranks at once. Otherwise each rank gets a value band, narrowed round by
+    round with approximate quantile sketches taken over the band alone, until
+    the band holds at most ``MAX_BAND_ROWS`` rows; its distinct values with
+    their counts (a bounded table) then give the exact rank. Every round
+    handles all ranks in two passes over the one column: one aggregate of one
+    sketch per rank, one of the counts that place the new bands.
     """
     x = F.col(quoted(column)).cast("double")
     base = df.select(x.alias("v")).where(F.col("v").isNotNull())
@@ -135,33 +136,46 @@ def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
         rows = base.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
         return _ranks_from_counts(rows, ranks)
     out: dict[int, float] = {}
-    for r in sorted(set(ranks)):
-        lo, hi = -_INF, _INF
-        below = 0  # rows strictly below lo
-        n_band = n
-        while True:
-            band = base.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            if n_band <= MAX_BAND_ROWS:
-                rows = band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
-                out.update(_ranks_from_counts(rows, [r], below))
-                break
-            # rank r sits at position (r - below) inside the band
-            p = (r - below) / max(n_band - 1, 1)
-            eps = 2.0 / SKETCH_ACCURACY
-            qs = [max(0.0, p - eps), min(1.0, p + eps)]
-            new_lo, new_hi = band.agg(
-                F.percentile_approx("v", qs, SKETCH_ACCURACY).alias("q")).first()["q"]
-            cnt = band.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("b"),
-                           F.count_if(F.col("v") <= F.lit(new_hi)).alias("le")).first()
-            if below + cnt["b"] <= r < below + cnt["le"] and (new_lo, new_hi) != (lo, hi):
-                below += cnt["b"]
-                n_band = cnt["le"] - cnt["b"]
-                lo, hi = new_lo, new_hi
+    # per rank: [lo, hi, rows below lo, rows in band]
+    bands = {r: [-_INF, _INF, 0, n] for r in sorted(set(ranks))}
+    eps = 2.0 / SKETCH_ACCURACY
+    v = F.col("v")
+    while bands:
+        small = [r for r, b in bands.items() if b[3] <= MAX_BAND_ROWS]
+        for r in small:
+            lo, hi, below, _ = bands.pop(r)
+            rows = (base.where((v >= F.lit(lo)) & (v <= F.lit(hi))).groupBy("v")
+                    .agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect())
+            out.update(_ranks_from_counts(rows, [r], below))
+        if not bands:
+            break
+        keys = list(bands)
+        sketches = []
+        for i, r in enumerate(keys):
+            lo, hi, below, size = bands[r]
+            p = (r - below) / max(size - 1, 1)
+            inside = F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), v)
+            sketches.append(F.percentile_approx(inside, [max(0.0, p - eps), min(1.0, p + eps)],
+                                                SKETCH_ACCURACY).alias(f"q{i}"))
+        qs = base.agg(*sketches).first()
+        counts = []
+        for i, r in enumerate(keys):
+            new_lo, new_hi = qs[f"q{i}"]
+            counts += [F.count_if(v < F.lit(new_lo)).alias(f"b{i}"),
+                       F.count_if(v <= F.lit(new_hi)).alias(f"le{i}")]
+        cnt = base.agg(*counts).first()
+        for i, r in enumerate(keys):
+            lo, hi, below, size = bands[r]
+            new_lo, new_hi = qs[f"q{i}"]
+            b, le = cnt[f"b{i}"], cnt[f"le{i}"]
+            if b <= r < le and le - b < size:
+                bands[r] = [new_lo, new_hi, b, le - b]
             else:
                 # the sketch missed or cannot narrow (heavy ties): settle the rank
                 # from the band's distinct values, which are then few
+                band = base.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
                 out[r] = _rank_in_band(band, r - below)
-                break
+                bands.pop(r)
     return out
 
 

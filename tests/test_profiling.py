@@ -56,3 +56,12 @@ def test_null_and_nonfinite_counts(spark):
     assert {(r.column_name, r.nulls) for r in profiling.null_counts(df, skip=()).collect()} == {("b", 1)}
     nf = profiling.nonfinite_counts(df, ["a", "b"]).collect()
     assert [(r.column_name, r.nan_count, r.pos_inf_count, r.neg_inf_count) for r in nf] == [("a", 1, 0, 1)]
+
+
+def test_exact_quantiles_with_one_value_holding_most_rows(spark, monkeypatch):
+    vals = [5.0] * 20000 + [float(v) for v in range(100)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    monkeypatch.setattr(profiling, "MAX_BAND_ROWS", 300)
+    n, qs = profiling.exact_quantiles(df, "x", [0.001, 0.5, 0.9999])
+    assert n == len(vals)
+    assert qs == pytest.approx(list(np.quantile(np.array(vals), [0.001, 0.5, 0.9999])))
