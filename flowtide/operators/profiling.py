@@ -31,54 +31,43 @@ def schema_report(df: DataFrame, skip: Sequence[str] = KEY) -> DataFrame:
         rows, "position int, column_name string, data_type string")
 
 
-def _unpivot(row_df: DataFrame, entries: list[str]) -> DataFrame:
-    """Turn the single row of a wide aggregate into one row per entry; each entry
-    is SQL text of a struct over the aggregate's columns."""
-    return row_df.selectExpr(f"explode(array({', '.join(entries)})) AS _e").selectExpr("_e.*")
+def _stack(df: DataFrame, entries: Sequence[tuple[str, str]], names: str,
+           keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and entry: each entry is a column name and SQL text
+    of its value(s). The per-column profiles group this long form by column
+    name, so one small aggregate (combined map-side before the shuffle)
+    serves every column, instead of one very wide aggregate."""
+    body = ", ".join(f"{sql_string(name)}, {value}" for name, value in entries)
+    return df.selectExpr(*[quoted(k) for k in keep], f"stack({len(entries)}, {body}) AS ({names})")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Count, mean, sample deviation, min and max of the finite values of each
-    column, taken as double; null, NaN and infinities are ignored.
-
-    One aggregate computes all columns; its single row is unpivoted.
-    """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = f"CAST({quoted(c)} AS DOUBLE)"
-        v = f"CASE WHEN {is_finite_sql(x)} THEN {x} END"
-        aggs += [f"count({v}) AS n{i}", f"avg({v}) AS m{i}", f"stddev_samp({v}) AS s{i}",
-                 f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
-    row = df.selectExpr(*aggs)
-    entries = [f"named_struct('column_name', {sql_string(c)}, 'n', n{i}, 'mean', m{i}, "
-               f"'stddev', s{i}, 'min_value', lo{i}, 'max_value', hi{i})"
-               for i, c in enumerate(columns)]
-    return _unpivot(row, entries)
+    column, taken as double; null, NaN and infinities are ignored."""
+    long = _stack(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
+    v = F.expr(f"CASE WHEN {is_finite_sql('value')} THEN value END")
+    return long.groupBy("column_name").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min_value"), F.max(v).alias("max_value"))
 
 
 def null_counts(df: DataFrame, skip: Sequence[str] = KEY) -> DataFrame:
     """Columns with at least one null, with how many. NaN is a value, not a null."""
     cols = [c for c in df.columns if c not in set(skip)]
-    row = df.selectExpr(*[f"count_if({quoted(c)} IS NULL) AS c{i}" for i, c in enumerate(cols)])
-    entries = [f"named_struct('column_name', {sql_string(c)}, 'nulls', c{i})"
-               for i, c in enumerate(cols)]
-    return _unpivot(row, entries).where(F.col("nulls") > 0)
+    long = _stack(df, [(c, f"{quoted(c)} IS NULL") for c in cols], "column_name, is_null")
+    return (long.groupBy("column_name").agg(F.count_if("is_null").alias("nulls"))
+            .where(F.col("nulls") > 0))
 
 
 def nonfinite_counts(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Per numeric column with any NaN or infinity: counts of NaN, +inf and -inf."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = f"CAST({quoted(c)} AS DOUBLE)"
-        aggs += [f"count_if(isnan({x})) AS nan{i}",
-                 f"count_if({x} = CAST('Infinity' AS DOUBLE)) AS pos{i}",
-                 f"count_if({x} = CAST('-Infinity' AS DOUBLE)) AS neg{i}"]
-    row = df.selectExpr(*aggs)
-    entries = [f"named_struct('column_name', {sql_string(c)}, 'nan_count', nan{i}, "
-               f"'pos_inf_count', pos{i}, 'neg_inf_count', neg{i})"
-               for i, c in enumerate(columns)]
-    out = _unpivot(row, entries)
-    return out.where((F.col("nan_count") + F.col("pos_inf_count") + F.col("neg_inf_count")) > 0)
+    long = _stack(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
+    v = F.col("value")
+    return (long.groupBy("column_name").agg(
+        F.count_if(F.isnan(v)).alias("nan_count"),
+        F.count_if(v == F.lit(_INF)).alias("pos_inf_count"),
+        F.count_if(v == F.lit(-_INF)).alias("neg_inf_count"))
+        .where((F.col("nan_count") + F.col("pos_inf_count") + F.col("neg_inf_count")) > 0))
 
 
 def filter_audit(df: DataFrame, predicate) -> DataFrame:
@@ -304,19 +293,18 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Columns ranked by |r| with the target; constant columns (null r) rank last.
 
-    One aggregate of sample covariances and deviations (numerically stable
-    co-moment updates), so no matrix is built.
+    Sample covariance and deviations per column (numerically stable co-moment
+    updates) from the long form grouped by column, so no matrix is built.
     """
     t = f"CAST({quoted(target)} AS DOUBLE)"
-    aggs = [f"stddev_samp({t}) AS st"]
-    for i, c in enumerate(columns):
-        x = f"CAST({quoted(c)} AS DOUBLE)"
-        aggs += [f"covar_samp({x}, {t}) AS cv{i}", f"stddev_samp({x}) AS sd{i}"]
-    row = df.selectExpr(*aggs)
-    entries = [f"named_struct('column_name', {sql_string(c)}, 'r', "
-               f"CASE WHEN sd{i} * st > 0 THEN cv{i} / (sd{i} * st) END)"
-               for i, c in enumerate(columns)]
-    long = _unpivot(row, entries).withColumn("abs_r", F.abs("r"))
+    long = _stack(df.selectExpr("*", f"{t} AS _target"),
+                  [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns],
+                  "column_name, value", keep=["_target"])
+    stats = long.groupBy("column_name").agg(
+        F.covar_samp("value", "_target").alias("cv"), F.stddev_samp("value").alias("sd"),
+        F.stddev_samp("_target").alias("st"))
+    r = F.when(F.col("sd") * F.col("st") > 0, F.col("cv") / (F.col("sd") * F.col("st")))
+    long = stats.select("column_name", r.alias("r")).withColumn("abs_r", F.abs("r"))
     # |r| is ranked at 12 decimals, so columns that are copies of each other
     # (equal |r| up to rounding noise) tie and are ordered by name
     w = Window.orderBy(F.round("abs_r", 12).desc_nulls_last(), F.col("column_name").asc())
