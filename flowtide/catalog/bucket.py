@@ -63,7 +63,8 @@ def version_stamp(spark: SparkSession, root: str, tables=(OBJECTS, CAPTURE_LINES
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished (its success marker exists)."""
     fs, p = _fs(spark, f"{path}/_SUCCESS")
     return bool(fs.exists(p))
 
@@ -76,7 +77,7 @@ def lake(spark: SparkSession, root: str) -> Lake:
 def raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw layer of the bucket's accepted capture files, as stored."""
     path = lake(spark, root).raw
-    if not _complete(spark, path):
+    if not complete(spark, path):
         write_raw(ingest_raw_captures(objects(spark, root), capture_lines(spark, root)), path)
     return read_raw(spark, path)
 
@@ -84,7 +85,7 @@ def raw(spark: SparkSession, root: str) -> DataFrame:
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed flows of the bucket's accepted capture files, as stored."""
     path = lake(spark, root).bronze
-    if not _complete(spark, path):
+    if not complete(spark, path):
         write_bronze(build_bronze(raw(spark, root)), path, mode="overwrite")
     return read_bronze(spark, path)
 
@@ -92,7 +93,7 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of the bucket's capture files, as stored (``Label`` last)."""
     path = lake(spark, root).silver
-    if not _complete(spark, path):
+    if not complete(spark, path):
         write_silver(build_silver(bronze(spark, root)), path, mode="overwrite")
     return read_silver(spark, path)
 
@@ -100,7 +101,7 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
 def gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows of the bucket, as stored with their label dictionary beside them."""
     where = lake(spark, root)
-    if not _complete(spark, where.gold) or not _complete(spark, where.labels):
+    if not complete(spark, where.gold) or not complete(spark, where.labels):
         return publish_gold(spark, silver(spark, root), where)
     return read_gold(spark, where.gold)
 

@@ -136,8 +136,17 @@ def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _trained(spark: SparkSession, root: str, which: str, seed: int = SEED
              ) -> tuple[PipelineModel, DataFrame, Lake]:
+    """A model trained on the train split of the stored gold, kept in the lake.
+
+    Training is deterministic for given data and seed, so a model already kept
+    for this version of the tables and this seed is loaded instead of fitted
+    again.
+    """
     g, lake = stored_gold(spark, root)
     split = features.split_dataset(g)
+    path = lake.path(f"models/{which}-{seed}")
+    if bucket.complete(spark, f"{path}/metadata"):
+        return PipelineModel.load(path), split, lake
     train = split.where(F.col("split") == "train")
     if which == "random_forest":
         model = models.train_random_forest(train, GOLD_FEATURES, seed=seed)
@@ -147,10 +156,17 @@ def _trained(spark: SparkSession, root: str, which: str, seed: int = SEED
         model = models.train_decision_tree(train, GOLD_FEATURES, seed=seed)
     else:
         raise ValueError(which)
-    model.write().overwrite().save(lake.path(f"models/{which}"))
+    model.write().overwrite().save(path)
     return model, split, lake
 
 
+def _all_trained(spark: SparkSession, root: str, seed: int
+                 ) -> tuple[dict[str, PipelineModel], DataFrame, Lake]:
+    trained = {name: _trained(spark, root, name, seed) for name in learning.MODEL_NAMES}
+    split, lake = trained["random_forest"][1], trained["random_forest"][2]
+    return {name: t[0] for name, t in trained.items()}, split, lake
+
+
 def _validation_predictions(model: PipelineModel, split: DataFrame) -> DataFrame:
     rows = split.where(F.col("split") == "validation")
     return models.score(model, rows, keep=[*KEY, CLASS]).select(
@@ -184,9 +200,8 @@ def score_flows(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
 
 def holdout_report(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Hold-out metrics of the three models on validation and test."""
-    g, _ = stored_gold(spark, root)
-    _, report = learning.train_and_evaluate(g, seed)
-    return report
+    trained, split, _ = _all_trained(spark, root, seed)
+    return evaluation.holdout_report(learning.scored_holdout(trained, split))
 
 
 def train_and_evaluate(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -196,13 +211,13 @@ def train_and_evaluate(spark: SparkSession, root: str, seed: int = SEED) -> Data
 
 def save_model_run(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Store the forest with its label dictionary and evaluation, then read them back."""
-    g, lake = stored_gold(spark, root)
-    trained, report = learning.train_and_evaluate(g, seed)
+    trained, split, lake = _all_trained(spark, root, seed)
+    report = evaluation.holdout_report(learning.scored_holdout(trained, split))
     dictionary = layers.read_dictionary(spark, lake.labels)
     run = lake.path("runs/latest")
     learning.save_run(spark, run, trained["random_forest"], dictionary, report)
     model, _, stored_report = learning.load_run(spark, run)
-    if not learning.same_predictions(trained["random_forest"], model, g):
+    if not learning.same_predictions(trained["random_forest"], model, split):
         raise RuntimeError("reloaded model scores differently from the saved one")
     return stored_report.select("model", "split", "rows", "accuracy", "weighted_precision",
                                 "weighted_recall", "weighted_f1")
