@@ -87,3 +87,13 @@ def filter_time_range(df: DataFrame, start: str, end: str, column: str = TIMESTA
 def filter_finite(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Keep rows in which no listed column is null, NaN or infinite."""
     return df.where(all_finite(list(columns)))
+
+
+def union_captures(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of capture tables by column name, keeping duplicates; a column one
+    table lacks is null in its rows."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

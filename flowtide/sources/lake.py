@@ -125,3 +125,9 @@ def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/=]+=[^/]*)/[^/]*$", 1)
     return (df.select(F.url_decode(folder).alias("partition"))
             .groupBy("partition").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def read_typed(spark: SparkSession, path: str, schema, cache: bool = False) -> DataFrame:
+    """A stored typed layer read under a declared schema, optionally cached."""
+    df = spark.read.schema(schema).parquet(path)
+    return df.cache() if cache else df

@@ -45,3 +45,31 @@ def test_folder_marker_and_other_folders_are_not_files(spark):
     o, ln = make_bucket(spark, {"Monday-12-10-2026_x.csv": [HEADER, flow_line("Benign")]})
     keys = [r.object_key for r in capture_files(o, ln).collect()]
     assert keys == [CAPTURE_FOLDER + "Monday-12-10-2026_x.csv"]
+
+
+def test_rebuild_twice_leaves_the_same_tables(spark, scratch):
+    from flowtide.plans.layers import read_bronze, read_raw, read_silver, rebuild_all_layers
+    from flowtide.sources.lake import Lake
+
+    files = {f"Monday-12-10-2026_{i}.csv": [HEADER] + [flow_line("Benign")] * 3 + [flow_line("DoS", 17)]
+             for i in range(2)}
+    o, ln = make_bucket(spark, files)
+    lake = Lake(scratch)
+    first = sorted(map(tuple, rebuild_all_layers(spark, o, ln, lake, min_rows=1).collect()))
+    second = sorted(map(tuple, rebuild_all_layers(spark, o, ln, lake, min_rows=1).collect()))
+    assert first == second and len(first) == 8
+    assert read_raw(spark, lake.raw).count() == 8
+    assert read_bronze(spark, lake.bronze).count() == 8
+    assert read_silver(spark, lake.silver).count() == 8
+    labels = {r.Label: r.Ataque for r in spark.read.parquet(lake.labels).collect()}
+    assert labels == {"Benign": 0.0, "DoS": 1.0}
+
+
+def test_union_by_name_keeps_duplicates(spark):
+    from flowtide.operators.cleaning import union_captures
+
+    a = spark.createDataFrame([("1", "x")], "A string, Label string")
+    b = spark.createDataFrame([("z", "1", "x")], "Z string, A string, Label string")
+    rows = sorted(map(tuple, union_captures([a, b, a]).select("Z", "A", "Label").collect()),
+                  key=str)
+    assert rows == sorted([(None, "1", "x"), ("z", "1", "x"), (None, "1", "x")], key=str)
