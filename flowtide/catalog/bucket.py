@@ -25,7 +25,7 @@ from flowtide.plans.layers import (
     write_bronze,
     write_silver,
 )
-from flowtide.sources.bucket import read_table
+from flowtide.sources.bucket import MIN_ROWS, read_table
 from flowtide.sources.lake import Lake, lake_for
 
 OBJECTS = "capture_objects"
@@ -69,32 +69,35 @@ def complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def lake(spark: SparkSession, root: str) -> Lake:
-    """The lake of the bucket's current version of its tables."""
-    return Lake(f"{lake_for(spark, root).root}/v-{version_stamp(spark, root)}")
+def lake(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> Lake:
+    """The lake of the bucket's current version of its tables (and of the row
+    minimum its files must meet, when that is not the default)."""
+    suffix = "" if min_rows == MIN_ROWS else f"-min{min_rows}"
+    return Lake(f"{lake_for(spark, root).root}/v-{version_stamp(spark, root)}{suffix}")
 
 
-def raw(spark: SparkSession, root: str) -> DataFrame:
+def raw(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Raw layer of the bucket's accepted capture files, as stored."""
-    path = lake(spark, root).raw
+    path = lake(spark, root, min_rows).raw
     if not complete(spark, path):
-        write_raw(ingest_raw_captures(objects(spark, root), capture_lines(spark, root)), path)
+        write_raw(ingest_raw_captures(objects(spark, root), capture_lines(spark, root), min_rows),
+                  path)
     return read_raw(spark, path)
 
 
-def bronze(spark: SparkSession, root: str) -> DataFrame:
+def bronze(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Typed flows of the bucket's accepted capture files, as stored."""
-    path = lake(spark, root).bronze
+    path = lake(spark, root, min_rows).bronze
     if not complete(spark, path):
-        write_bronze(build_bronze(raw(spark, root)), path, mode="overwrite")
+        write_bronze(build_bronze(raw(spark, root, min_rows)), path, mode="overwrite")
     return read_bronze(spark, path)
 
 
-def silver(spark: SparkSession, root: str) -> DataFrame:
+def silver(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Silver rows of the bucket's capture files, as stored (``Label`` last)."""
-    path = lake(spark, root).silver
+    path = lake(spark, root, min_rows).silver
     if not complete(spark, path):
-        write_silver(build_silver(bronze(spark, root)), path, mode="overwrite")
+        write_silver(build_silver(bronze(spark, root, min_rows)), path, mode="overwrite")
     return read_silver(spark, path)
 
 

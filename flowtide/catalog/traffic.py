@@ -10,6 +10,7 @@ from flowtide.catalog.bucket import SILVER_SQL as _S
 from flowtide.operators import traffic
 from flowtide.operators.cleaning import filter_time_range
 from flowtide.schema import LABEL, WEEK_DAY
+from flowtide.sources.bucket import MIN_ROWS
 
 # Inclusive default time range of the ranked-label reports for these captures.
 RANGE_START = "2026-10-13 00:00:00"
@@ -31,9 +32,10 @@ def count_by_weekday_label_protocol(spark: SparkSession, root: str) -> DataFrame
     return traffic.count_by(bucket.silver(spark, root), [WEEK_DAY, LABEL, "Protocol"])
 
 
-def top_protocol_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    """Per weekday, the (label, protocol) pair with the most flows."""
-    counts = traffic.count_by(bucket.silver(spark, root), [WEEK_DAY, LABEL, "Protocol"])
+def top_protocol_by_weekday(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Per weekday, the (label, protocol) pair with the most flows, over files
+    with at least ``min_rows`` data rows."""
+    counts = traffic.count_by(bucket.silver(spark, root, min_rows), [WEEK_DAY, LABEL, "Protocol"])
     return traffic.top_protocol_by_weekday(counts)
 
 
