@@ -44,6 +44,8 @@ BITS = 1024
 #: much work is done, not what is found.
 ORDER_SAMPLE = 20_000
 MAX_FREQUENT = 1_000_000
+#: Up to so many document keys are broadcast to pick texts; more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _sets(part: pa.RecordBatch, text: str):
@@ -74,46 +76,51 @@ def _frequent(docs: DataFrame, key: str, text: str) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _signatures(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
-    """Each document's set size, node, bitmap, and first shingles in global order.
+def _signatures(docs: DataFrame, text: str) -> DataFrame:
+    """Each document's set size, node and bitmap; no node for a set without shingles.
+    The bitmap is given once per node and task and else null."""
+    seen: set[int] = set()
 
-    The shingles are given once per node and task; further copies have null.
-    """
+    def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        sets = list(_sets(part, text))
+        nodes = [_node(s) if len(s) else None for s in sets]
+        bits = []
+        for s, node in zip(sets, nodes):
+            flags = np.zeros(BITS, np.uint8)
+            flags[(s >> np.uint64(20)) % np.uint64(BITS)] = 1
+            bits.append(None if node is None or node in seen else np.packbits(flags).view(np.int64))
+            seen.add(node)
+        return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes, pa.int64()),
+                "bits": pa.array(bits, pa.list_(pa.int64()))}
+
+    return with_text_columns(docs, compute, "n_shingles long, node long, bits array<long>", text, drop_text=True)
+
+
+def _first_shingles(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
+    """``node``, set size ``n`` and ``firsts``, the first shingles in global order,
+    as many as regions can need; once per node and task."""
+    seen: set[int] = set()
 
     def is_frequent(s: np.ndarray) -> np.ndarray:
         if not len(frequent):
             return np.zeros(len(s), bool)
         return frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
 
-    def columns():
-        seen: set[int] = set()
-
-        def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, nodes, bits, firsts = [], [], [], []
-            for s in _sets(part, text):
-                n = len(s)
-                node = _node(s) if n else None
-                sizes.append(n)
-                nodes.append(node)
-                if not n or node in seen:
-                    bits.append(None)
-                    firsts.append(None)
-                    continue
-                seen.add(node)
-                flags = np.zeros(BITS, np.uint8)
-                flags[(s >> np.uint64(20)) % np.uint64(BITS)] = 1
-                bits.append(np.packbits(flags).view(np.int64))
-                late = is_frequent(s)
-                ordered = np.concatenate((s[~late], s[late]))
-                firsts.append(ordered[:n - _least_shared(n) + DEPTH].view(np.int64))
-            longs = pa.list_(pa.int64())
-            return {"n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "bits": pa.array(bits, longs), "firsts": pa.array(firsts, longs)}
-
-        return compute
-
-    return with_text_columns(docs, columns(), "n_shingles long, node long, bits array<long>, firsts array<long>",
-                             text, drop_text=True)
+    def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        nodes, sizes, firsts = [], [], []
+        for s in _sets(part, text):
+            node = _node(s) if len(s) else None
+            late = is_frequent(s)
+            ordered = np.concatenate((s[~late], s[late]))[:len(s) - _least_shared(len(s)) + DEPTH]
+            firsts.append(None if node is None or node in seen else ordered.view(np.int64))
+            nodes.append(node)
+            sizes.append(len(s))
+            seen.add(node)
+        return {"node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()),
+                "firsts": pa.array(firsts, pa.list_(pa.int64()))}
+
+    return with_text_columns(docs.select(F.col(f"`{text}`")), compute, "node long, n long, firsts array<long>", text,
+                             drop_text=True).where("firsts IS NOT NULL")
 
 
 def _least_shared(n: int) -> int:
@@ -121,41 +128,60 @@ def _least_shared(n: int) -> int:
     return -(-n * SHARED // UNION)
 
 
-def _enough(shared: Column, a: Column, b: Column) -> Column:
+def _enough(shared: Column | int, a: Column | int, b: Column | int) -> Column | bool:
     """Whether sets of sizes ``a`` and ``b`` with this overlap are linked."""
     return shared * (SHARED + UNION) >= SHARED * (a + b)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Of the node pairs ``a``, ``b``, their Jaccard similarity where bitmaps do
-    not rule a link out."""
+def _compared(near: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The Jaccard similarity of node pairs ``a``, ``b`` and whether it links them."""
+    wanted = stored(near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
+                    .join(nodes.select("node", F.col("doc").alias("set_doc")), "node"))
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(F.col(f"`{key}`").alias("set_doc"), F.col(f"`{text}`").alias("words")).join(wanted, "set_doc")
+    side = lambda x: texts.select(F.col("node").alias(x), F.col("words").alias(f"text_{x}"))
+
+    def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        similarity, linked = [], []
+        for a, b, x, y in zip(part["a"].to_pylist(), part["b"].to_pylist(), _sets(part, "text_a"), _sets(part, "text_b")):
+            # Rows that repeat a key can bring another text than the node's.
+            right = len(x) and len(y) and _node(x) == a and _node(y) == b
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            similarity.append(shared / (len(x) + len(y) - shared) if right else None)
+            linked.append(bool(right) and _enough(shared, len(x), len(y)))
+        return {"similarity": pa.array(similarity, pa.float64()), "linked": pa.array(linked, pa.bool_())}
+
+    pairs = near.select("a", "b").join(side("b"), "b").join(side("a"), "a")
+    return stored(with_text_columns(pairs, compute, "similarity double, linked boolean", "text_a", drop_text=True)
+                  .where("similarity IS NOT NULL").select("a", "b", "similarity", "linked").distinct())
+
+
+def _measured(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Of the node pairs ``a``, ``b``, the similarity of those that can join components.
+
+    Bitmaps bound each overlap from above and leave out most unlinked pairs. Each
+    node is first compared with the most promising other one; then all pairs follow
+    that these links have not put into one component.
+    """
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
     only = lambda x, y: F.aggregate(F.zip_with(f"bits_{x}", f"bits_{y}", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
                                     F.lit(0), lambda t, c: t + c)
     near = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .where(_enough(F.least(F.col("n_a") - only("a", "b"), F.col("n_b") - only("b", "a")),
-                                 F.col("n_a"), F.col("n_b")))
-                  .select("a", "b", "n_a", "n_b"))
-    wanted = (near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
-              .join(nodes.select("node", F.col("doc").alias("set_doc")), "node"))
-
-    def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        sets = list(_sets(part, text))
-        return {"found": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
-
-    chosen = docs.select(F.col(key).alias("set_doc"), F.col(f"`{text}`")).join(wanted, "set_doc")
-    sets = stored(with_text_columns(chosen, compute, "found long, shingles array<long>", text, drop_text=True)
-                  .where("found = node").select("node", "shingles").dropDuplicates(["node"]))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(near.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-                  .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-                  .select("a", "b", (shared / (F.col("n_a") + F.col("n_b") - shared)).alias("similarity"),
-                          _enough(shared, F.col("n_a"), F.col("n_b")).alias("linked")))
+                  .withColumn("bound", F.least(F.col("n_a") - only("a", "b"), F.col("n_b") - only("b", "a")))
+                  .where(_enough(F.col("bound"), F.col("n_a"), F.col("n_b")))
+                  .select("a", "b", (F.col("bound") / (F.col("n_a") + F.col("n_b"))).alias("promise")))
+    best = stored(near.groupBy("b").agg(F.max_by("a", F.struct("promise", "a")).alias("a")))
+    first = _compared(best, nodes, docs, key, text)
+    component = connected_components(first.where("linked"))
+    of = lambda x: component.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
+    rest = stored(near.join(best, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+                  .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    return first if rest.isEmpty() else first.unionByName(_compared(rest, nodes, docs, key, text))
 
 
 def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          direct_pairs: int = 64) -> DataFrame:
+                          direct_pairs: int = 4096) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 
     A document's set holds its distinct runs of five words, A-Z read as a-z; with
@@ -169,15 +195,15 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     compared at once instead of being divided again.
     """
     docs = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`"))
-    signed = stored(_signatures(docs, text, _frequent(docs, key, text)))
+    signed = stored(_signatures(docs, text))
+    firsts = _first_shingles(docs, text, _frequent(docs, key, text))
     nodes = stored(signed.where("node IS NOT NULL").groupBy("node")
                    .agg(F.min(key).alias("doc"), F.max("n_shingles").alias("n"),
                         F.first("bits", ignorenulls=True).alias("bits"))
                    .where("doc IS NOT NULL"))
 
     least = F.ceil(F.col("n") * SHARED / UNION)
-    members = (signed.where("firsts IS NOT NULL")
-               .select("node", F.col("n_shingles").alias("n"), F.posexplode("firsts").alias("at", "region"))
+    members = (firsts.select("node", "n", F.posexplode("firsts").alias("at", "region"))
                .where(F.col("at") <= F.col("n") - least))
     links, components = None, None
     for depth in range(1, DEPTH + 1):
@@ -190,7 +216,7 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
         fits = lambda a, b: (UNION * F.least(a, b) >= SHARED * F.greatest(a, b))
         star = (regions.where("pivot.node != node").where(fits(F.col("n"), F.col("pivot.n")))
                 .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-        measured = _links(star, nodes, docs, key, text)
+        measured = _measured(star, nodes, docs, key, text)
         found = measured.where("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
@@ -213,7 +239,7 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
                            & fits(F.col("x.n"), F.col("y.n")) & window
                            & _enough(rest + depth - 1, F.col("x.n"), F.col("y.n")))
                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        more = _links(cross, nodes, docs, key, text).where("linked").select("a", "b")
+        more = _measured(cross, nodes, docs, key, text).where("linked").select("a", "b")
         if not more.isEmpty():
             links = links.unionByName(more)
             components = connected_components(links)
@@ -221,8 +247,9 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
         again = opened.where("again").select("region", "node", "n", "at")
         if depth == DEPTH or again.isEmpty():
             break
-        firsts = signed.where("firsts IS NOT NULL").select("node", F.posexplode("firsts").alias("to", "shingle")).distinct()
-        members = (again.join(firsts, "node")
+        further = (firsts.select("node", "firsts").join(again.select("node").distinct(), "node").dropDuplicates(["node"])
+                   .select("node", F.posexplode("firsts").alias("to", "shingle")))
+        members = (again.join(further, "node")
                    .where((F.col("to") > F.col("at")) & (F.col("to") <= F.col("n") - F.ceil(F.col("n") * SHARED / UNION) + depth))
                    .select("node", "n", F.col("to").alias("at"), F.xxhash64("region", "shingle").alias("region")))
 

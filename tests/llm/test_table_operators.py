@@ -70,7 +70,7 @@ def near_copies(rng):
     return texts
 
 
-@pytest.mark.parametrize("direct_pairs", [64, 0])
+@pytest.mark.parametrize("direct_pairs", [4096, 0])
 def test_groups_equal_a_comparison_of_all_pairs(spark, direct_pairs):
     rows = list(enumerate(near_copies(random.Random(2))))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string").repartition(5)
