@@ -10,8 +10,8 @@ be copied into the next region. Two steps follow from that:
   the regions of that many further shingles puts every linked pair into a common
   region. Whole documents would be poor pivots here: nearly all distances between
   unrelated texts are 1.
-* In each region the member that sorts first is the pivot and is compared with all
-  others. Members that it links are one component already. Only members of
+* In each region the member that shares most of its shingles is the pivot and is
+  compared with all others. Members that it links are one component already. Only members of
   different components are compared further, and only if their distances to the
   pivot differ by no more than the limit. Regions in which too many such pairs
   remain are divided again by a further common shingle.
@@ -208,11 +208,15 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links, components = None, None
     for depth in range(1, DEPTH + 1):
         order = Window.partitionBy("region").orderBy("node")
-        first = F.first(F.struct("node", "n")).over(order.rowsBetween(Window.unboundedPreceding, 0))
         # Regions with a single node end here.
-        regions = stored(members.withColumn("pivot", first).withColumn("next", F.lead("node").over(order))
-                         .where("pivot.node != node OR next != node")
-                         .select("region", "node", "n", "at", "pivot").distinct())
+        shared = stored(members.withColumn("last", F.lag("node").over(order)).withColumn("next", F.lead("node").over(order))
+                        .where("(last IS NOT NULL OR next IS NOT NULL) AND (last IS NULL OR last != node)")
+                        .select("region", "node", "n", "at"))
+        # The original of many edited copies shares more of its shingles than they do.
+        central = shared.groupBy("node").agg((F.count("*") / F.max("n")).alias("central"))
+        pivots = (shared.join(central, "node").groupBy("region")
+                  .agg(F.max_by(F.struct("node", "n"), F.struct("central", "node")).alias("pivot")))
+        regions = stored(shared.join(pivots, "region"))
         fits = lambda a, b: (UNION * F.least(a, b) >= SHARED * F.greatest(a, b))
         star = (regions.where("pivot.node != node").where(fits(F.col("n"), F.col("pivot.n")))
                 .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
