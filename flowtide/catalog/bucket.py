@@ -52,14 +52,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def version_stamp(spark: SparkSession, root: str, tables=(OBJECTS, CAPTURE_LINES)) -> str:
-    """Fingerprint of the bucket tables' folders: total size, file count and
-    modification time of each."""
+    """Fingerprint of the bucket tables: path, size and time of every file."""
     parts = []
     for name in tables:
         fs, p = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
-        summary = fs.getContentSummary(p)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{fs.getFileStatus(p).getModificationTime()}")
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    parts.sort()
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 

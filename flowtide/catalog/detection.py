@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.catalog import bucket
@@ -18,13 +20,16 @@ def parse_incoming_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Incoming flows the trained forest does not predict benign, stored as alerts."""
+    """Incoming flows the trained forest does not predict benign, stored as alerts.
+
+    Each run writes a folder of its own, so earlier results stay readable."""
     model, _, lake = _trained(spark, root, "random_forest", seed)
     dictionary, n = layers.read_dictionary(spark, lake.labels), None
     n = dictionary.count()
     alerts = detection.detect_anomalies(model, parse_incoming_flows(spark, root), dictionary, n)
-    alerts.write.mode("overwrite").parquet(lake.alerts)
-    return spark.read.parquet(lake.alerts)
+    run = f"{lake.alerts}/run-{uuid.uuid4().hex}"
+    alerts.write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def incoming_alert_summary(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

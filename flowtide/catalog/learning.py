@@ -134,20 +134,21 @@ def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
         "class_index", "support", "predicted", "precision", "recall", "f1")
 
 
-def _trained(spark: SparkSession, root: str, which: str, seed: int = SEED
+def _trained(spark: SparkSession, root: str, which: str, seed: int = SEED, fit: bool = False
              ) -> tuple[PipelineModel, DataFrame, Lake]:
     """A model trained on the train split of the stored gold, kept in the lake.
 
-    Training is deterministic for given data and seed, so a model already kept
-    for this version of the tables and this seed is loaded instead of fitted
-    again.
+    Scoring uses the model kept for this version of the tables and this seed, if
+    there is one; with ``fit`` the model is always trained and replaces it.
     """
     g, lake = stored_gold(spark, root)
     split = features.split_dataset(g)
     path = lake.path(f"models/{which}-{seed}")
-    if bucket.complete(spark, f"{path}/metadata"):
+    if not fit and bucket.complete(spark, f"{path}/metadata"):
         return PipelineModel.load(path), split, lake
     train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        raise ValueError("the gold table has no training rows")
     if which == "random_forest":
         model = models.train_random_forest(train, GOLD_FEATURES, seed=seed)
     elif which == "perceptron":
@@ -162,7 +163,7 @@ def _trained(spark: SparkSession, root: str, which: str, seed: int = SEED
 
 def _all_trained(spark: SparkSession, root: str, seed: int
                  ) -> tuple[dict[str, PipelineModel], DataFrame, Lake]:
-    trained = {name: _trained(spark, root, name, seed) for name in learning.MODEL_NAMES}
+    trained = {name: _trained(spark, root, name, seed, fit=True) for name in learning.MODEL_NAMES}
     split, lake = trained["random_forest"][1], trained["random_forest"][2]
     return {name: t[0] for name, t in trained.items()}, split, lake
 
@@ -175,19 +176,19 @@ def _validation_predictions(model: PipelineModel, split: DataFrame) -> DataFrame
 
 def train_random_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Forest trained on the train split; its predictions on validation rows."""
-    model, split, _ = _trained(spark, root, "random_forest", seed)
+    model, split, _ = _trained(spark, root, "random_forest", seed, fit=True)
     return _validation_predictions(model, split)
 
 
 def train_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Perceptron trained on the train split; its predictions on validation rows."""
-    model, split, _ = _trained(spark, root, "perceptron")
+    model, split, _ = _trained(spark, root, "perceptron", fit=True)
     return _validation_predictions(model, split)
 
 
 def train_decision_tree(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Decision tree trained on the train split; its predictions on validation rows."""
-    model, split, _ = _trained(spark, root, "decision_tree", seed)
+    model, split, _ = _trained(spark, root, "decision_tree", seed, fit=True)
     return _validation_predictions(model, split)
 
 

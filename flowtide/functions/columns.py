@@ -126,3 +126,8 @@ def any_null(names: Sequence[str]) -> Column:
 
 def any_nonfinite(names: Sequence[str]) -> Column:
     return F.expr(any_nonfinite_sql(names))
+
+
+def decoded_path(path: Column) -> Column:
+    """A path or folder name with its ``%`` escapes undone; a plus sign is itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtide.functions.columns import capture_key, quoted, size_mib, sql_string
+from flowtide.functions.columns import capture_key, decoded_path, quoted, size_mib, sql_string
 from flowtide.schema import INPUT_COLUMNS
 
 # Folder markers of the bucket: labelled daily captures and new unlabelled ones.
@@ -26,10 +26,6 @@ MIN_ROWS = 64
 # a key, a day key and a small position array, a few hundred bytes.
 MAX_BROADCAST_FILES = 200_000
 
-# Most distinct header texts accepted when laying out the raw table.
-MAX_HEADER_VARIANTS = 1_000
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a bucket stored as Parquet under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -88,21 +84,16 @@ def capture_files(objects: DataFrame, lines: DataFrame, folder: str = CAPTURE_FO
     )
 
 
-def header_names(files: DataFrame, limit: int = MAX_HEADER_VARIANTS) -> list[str]:
+def header_names(files: DataFrame) -> list[str]:
     """All column names used by any file header, declared flow columns first.
 
-    Only the distinct header texts reach the driver; there are a handful
-    (one per schema variant), and more than ``limit`` is an error.
+    Names that differ only by case are one column, under the spelling that sorts
+    first. Only the distinct names reach the driver: the columns of the raw table.
     """
-    rows = (files.where(F.col("header").isNotNull()).select("header").distinct()
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct capture headers")
-    extra: set[str] = set()
-    for r in rows:
-        extra.update(r["header"].split(","))
-    extra -= set(INPUT_COLUMNS)
-    return list(INPUT_COLUMNS) + sorted(extra)
+    rows = (files.select(F.explode(F.split("header", ",")).alias("name"))
+            .groupBy(F.lower("name").alias("plain")).agg(F.min("name").alias("name")).collect())
+    known = {c.lower() for c in INPUT_COLUMNS}
+    return list(INPUT_COLUMNS) + sorted(r["name"] for r in rows if r["plain"] not in known)
 
 
 # Position given to a column its file's header lacks: past any line's end, so
@@ -111,9 +102,9 @@ _ABSENT = 1 << 20
 
 
 def _file_positions(files: DataFrame, columns: list[str], keep_header: bool = False) -> DataFrame:
-    hdr = "split(header, ',')"
+    hdr = "split(lower(header), ',')"
     pos = "array(" + ", ".join(
-        f"CAST(coalesce(nullif(array_position({hdr}, {sql_string(c)}), 0), {_ABSENT}) AS INT)"
+        f"CAST(coalesce(nullif(array_position({hdr}, {sql_string(c.lower())}), 0), {_ABSENT}) AS INT)"
         for c in columns) + ") AS _pos"
     extra = ["header AS _header"] if keep_header else []
     return files.selectExpr("object_key", "day_key AS date", pos, *extra)
@@ -168,8 +159,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
              .select("path", "length", "modificationTime"))
-    path = F.url_decode(F.col("path"))
-    key = F.substring_index(path, base.split("://")[-1] + "/", -1)
+    key = F.substring_index(F.col("path"), base.split("://")[-1] + "/", -1)
     return files.select(key.alias("object_key"), F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("last_modified"),
                         F.lit(None).cast("string").alias("etag"),
@@ -186,9 +176,9 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     text = (spark.read.format("text").option("wholetext", True)
             .option("recursiveFileLookup", True).load(base))
-    path = F.url_decode(F.col("_metadata.file_path"))
+    path = decoded_path(F.col("_metadata.file_path"))
     key = F.substring_index(path, base.split("://")[-1] + "/", -1)
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return (text.select(key.alias("object_key"),
                         F.when(F.col("value") == "", F.array().cast("array<string>"))
                         .otherwise(F.split(body, r"\r?\n")).alias("_lines"))

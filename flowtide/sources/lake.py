@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from flowtide.functions.columns import decoded_path
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ def lake_root(spark: SparkSession, source: str) -> str:
     ``flowtide.lake.dir`` in the session config overrides the base folder.
     """
     base = spark.conf.get("flowtide.lake.dir", None) or f"{shared_dir(spark)}/flowtide"
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/lake-{digest}"
 
 
@@ -102,16 +105,23 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
     with ``dynamic_overwrite``, only the partitions present in ``df``.
     """
     w = df.write.format(fmt).mode(mode)
-    if dynamic_overwrite:
-        w = w.option("partitionOverwriteMode", "dynamic")
+    if mode == "overwrite":
+        w = w.option("partitionOverwriteMode", "dynamic" if dynamic_overwrite else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
 
 
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a layer back; partition columns are recovered from folder names."""
-    return spark.read.format(fmt).load(path)
+    """Read a layer back; partition columns are recovered from folder names.
+
+    A day key stays text, also where all keys look like numbers.
+    """
+    df = spark.read.format(fmt).load(path)
+    if fmt == "parquet" and dict(df.dtypes).get("date", "string") != "string":
+        fields = [StructField(f.name, StringType()) if f.name == "date" else f for f in df.schema]
+        df = spark.read.schema(StructType(fields)).parquet(path)
+    return df
 
 
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +133,7 @@ def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.parquet(path)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/=]+=[^/]*)/[^/]*$", 1)
-    return (df.select(F.url_decode(folder).alias("partition"))
+    return (df.select(decoded_path(decoded_path(folder)).alias("partition"))
             .groupBy("partition").agg(F.count(F.lit(1)).alias("rows")))
 
 

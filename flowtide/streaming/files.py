@@ -11,17 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtide.functions.columns import decoded_path
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Stream of files below ``landing``: ``object_key`` (the path under the
-    landing folder) and ``text``. Files are taken oldest first."""
+    landing folder) and ``text``. Files are taken oldest first, and a
+    file is taken however much older than the newest one it is."""
     root = landing.rstrip("/")
     stream = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", False)
+              .option("maxFileAge", "36500d")
               .load(root))
-    path = F.url_decode(F.col("_metadata.file_path"))
+    path = decoded_path(F.col("_metadata.file_path"))
     marker = F.lit(root.split("://")[-1] + "/")
     key = F.substring_index(path, root.split("://")[-1] + "/", -1)
     return stream.select(F.when(F.instr(path, marker) > 0, key).otherwise(path).alias("object_key"),
@@ -31,6 +35,6 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per text line of each whole file: ``object_key``, ``line_no``
     from 1, ``line``. A final line terminator does not make an extra line."""
-    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n$", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n\z", ""), r"\r?\n")
     return files.select("object_key", F.posexplode(lines).alias("pos", "line")).select(
         "object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -58,7 +58,7 @@ def capture_labels(files: DataFrame, folder: str = CAPTURE_FOLDER,
     rows are skipped, repeated headers and unlabelled rows are dropped, and
     the label is found by name in each file's own header.
     """
-    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n$", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n\z", ""), r"\r?\n")
     per_file = files.select(
         "object_key", lines.alias("_lines"),
         F.array_position(F.split(F.element_at(lines, 1), ","), LABEL).cast("int").alias("_pos"))
