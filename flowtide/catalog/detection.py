@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtide.catalog import bucket
 from flowtide.catalog.bucket import SILVER_SQL, sql_ident
 from flowtide.catalog.learning import SEED, _trained
+from flowtide.functions.columns import all_finite
+from flowtide.operators import profiling
+from flowtide.operators.features import split_dataset
 from flowtide.plans import detection, layers
 from flowtide.schema import GOLD_FEATURES
 
@@ -37,6 +40,13 @@ def incoming_alert_summary(spark: SparkSession, root: str, seed: int = SEED) ->
     return detection.alert_summary(detect_anomalies(spark, root, seed))
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model feature of the incoming flows has moved from the training rows."""
+    known = split_dataset(bucket.gold(spark, root)).where("split = 'train'")
+    new = parse_incoming_flows(spark, root).where(all_finite(GOLD_FEATURES))
+    return profiling.feature_drift(known, new, GOLD_FEATURES)
+
+
 def incoming_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Per incoming file: header width, typed rows, unscorable rows, duplicates."""
     objects = bucket.objects(spark, root)

@@ -9,7 +9,9 @@ from flowtide.catalog.bucket import LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL
 from flowtide.catalog.bucket import sql_ident as q
 from flowtide.functions.columns import all_finite
 from flowtide.operators import profiling
-from flowtide.operators.features import attach_classes
+from flowtide.operators.cleaning import cast_columns, select_numeric
+from flowtide.operators.features import attach_classes, index_labels
+from flowtide.plans.layers import read_dictionary
 from flowtide.schema import CLASS, KEY, LABEL, SILVER_NUMERIC, WEEK_DAY
 
 
@@ -18,6 +20,17 @@ def schema_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.schema_report(bucket.silver(spark, root))
 
 
+def first_flows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first n silver rows by file and line."""
+    return profiling.preview(bucket.silver(spark, root), n, KEY)
+
+
+def numeric_flows(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric columns of every silver row as doubles, with the class index."""
+    return cast_columns(select_numeric(attach_classes(bucket.silver(spark, root))),
+                        {c: "double" for c in SILVER_NUMERIC})
+
+
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, min and max of the finite values of each numeric column."""
     return profiling.describe_columns(bucket.silver(spark, root))
@@ -58,7 +71,13 @@ def outlier_rows(spark: SparkSession, root: str, column: str = "Flow_Duration",
 
 
 def _indexed_finite(spark: SparkSession, root: str) -> DataFrame:
-    return attach_classes(bucket.silver(spark, root)).where(all_finite(SILVER_NUMERIC))
+    silver, labels = bucket.silver(spark, root), bucket.lake(spark, root).labels
+    if bucket.complete(spark, labels):
+        dictionary = read_dictionary(spark, labels)
+        indexed = index_labels(silver, dictionary, dictionary.count())
+    else:
+        indexed = attach_classes(silver)
+    return indexed.where(all_finite(SILVER_NUMERIC))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowtide.catalog import bucket
 from flowtide.catalog.bucket import LAYERS_SQL as _L
 from flowtide.catalog.bucket import SILVER_SQL as _S
 from flowtide.operators import traffic
-from flowtide.operators.cleaning import filter_time_range
-from flowtide.schema import LABEL, WEEK_DAY
+from flowtide.operators.cleaning import filter_day, filter_time_range
+from flowtide.schema import DAY, LABEL, WEEK_DAY
 from flowtide.sources.bucket import MIN_ROWS
 
 # Inclusive default time range of the ranked-label reports for these captures.
@@ -51,6 +52,7 @@ def weekday_label_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def in_range(spark: SparkSession, root: str, start: str = RANGE_START,
              end: str = RANGE_END) -> DataFrame:
+    """Silver rows whose timestamp lies in the range, both ends included."""
     return filter_time_range(bucket.silver(spark, root), start, end)
 
 
@@ -65,13 +67,30 @@ def _ranked_labels(rows: DataFrame, k: int) -> list[str]:
     return [r[LABEL] for r in traffic.top_labels(rows, k).orderBy("rank").collect()]
 
 
+def flows_of_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Typed flows of one capture day, by default the day whose key sorts first."""
+    flows = bucket.bronze(spark, root)
+    return filter_day(flows, day if day is not None else flows.agg(F.min(DAY)).first()[0])
+
+
+def flows_of_top_labels(spark: SparkSession, root: str, k: int = 3, start: str = RANGE_START,
+                        end: str = RANGE_END) -> DataFrame:
+    """The flows of the time range whose label is among its k most frequent ones."""
+    rows = in_range(spark, root, start, end)
+    return traffic.keep_top_labels(rows, _ranked_labels(rows, k))
+
+
+def attack_episodes(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """The separate periods in which flows of each attack label were seen."""
+    return traffic.attack_episodes(bucket.silver(spark, root), gap_minutes)
+
+
 def label_pivot(spark: SparkSession, root: str, labels: list[str] | None = None, k: int = 3,
                 start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Weekday by label counts for the top labels of the time range."""
     rows = in_range(spark, root, start, end)
     labels = labels if labels is not None else _ranked_labels(rows, k)
-    wanted = spark.createDataFrame([(lab,) for lab in labels], f"{LABEL} string")
-    return traffic.label_pivot(traffic.keep_top_labels(rows, wanted), labels)
+    return traffic.label_pivot(traffic.keep_top_labels(rows, labels), labels)
 
 
 def stacked_label_counts(spark: SparkSession, root: str, k: int = 2, start: str = RANGE_START,
@@ -103,6 +122,15 @@ SELECT "Week_Day", "Label", count(*) AS count FROM silver GROUP BY 1, 2"""
 COUNT_BY_WEEKDAY_LABEL_PROTOCOL_SQL = _S + """
 SELECT "Week_Day", "Label", "Protocol", count(*) AS count FROM silver GROUP BY 1, 2, 3"""
 
+ATTACK_EPISODES_SQL = _S + """,
+attacks AS (SELECT "Label", "Timestamp" AS t, "Dst_Port" AS port FROM silver
+            WHERE "Label" <> 'Benign' AND "Timestamp" IS NOT NULL),
+starts AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY "Label" ORDER BY t) <= INTERVAL 30 MINUTE
+                          THEN 0 ELSE 1 END AS opens FROM attacks),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY "Label" ORDER BY t) AS episode FROM starts)
+SELECT "Label", min(t) AS started, max(t) AS ended, count(*) AS flows, count(DISTINCT port) AS ports
+FROM numbered GROUP BY "Label", episode"""
+
 TOP_PROTOCOL_BY_WEEKDAY_SQL = _S + """
 SELECT "Week_Day", "Label", "Protocol" AS protocolo_mas_usado, count FROM (
   SELECT *, row_number() OVER (PARTITION BY "Week_Day"

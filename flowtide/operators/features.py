@@ -174,7 +174,10 @@ def fit_feature_stages(train: DataFrame, features: Sequence[str] = GOLD_FEATURES
 def standardize_features(train: DataFrame, df: DataFrame, features: Sequence[str] = GOLD_FEATURES,
                          out: str = "scaled") -> DataFrame:
     """Scale features with the train split's mean and sample deviation; a
-    constant feature scales to 0.0."""
+    constant feature scales to 0.0. Without training rows there is no scale, and
+    ``out`` is null."""
+    if train.isEmpty():
+        return df.withColumn(out, F.lit(None).cast("array<double>"))
     assembler = feature_assembler(check_features(features), "_raw_features")
     scaler = StandardScaler(inputCol="_raw_features", outputCol=out, withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler]).fit(train)

@@ -106,7 +106,8 @@ def _ranks_from_counts(rows, ranks: Sequence[int], below: int = 0) -> dict[int,
 
 def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
                            n: int | None = None) -> dict[int, float]:
-    """Values at the given 0-based ranks of the non-null values, sorted ascending.
+    """Values at the given 0-based ranks of the non-null values, sorted ascending
+    with NaN last.
 
     Distributed and memory-bounded. When the column holds at most
     ``MAX_BAND_ROWS`` values, its distinct values with their counts settle all
@@ -124,7 +125,10 @@ def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int],
     if n <= MAX_BAND_ROWS:
         rows = base.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
         return _ranks_from_counts(rows, ranks)
-    out: dict[int, float] = {}
+    n -= base.where(F.isnan("v")).count()
+    base = base.where(~F.isnan("v"))
+    out: dict[int, float] = {r: math.nan for r in ranks if r >= n}
+    ranks = [r for r in ranks if r < n]
     # per rank: [lo, hi, rows below lo, rows in band]
     bands = {r: [-_INF, _INF, 0, n] for r in sorted(set(ranks))}
     eps = 2.0 / SKETCH_ACCURACY
@@ -273,7 +277,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     arr = "array(" + ", ".join(f"CAST({quoted(c)} AS DOUBLE)" for c in columns) + ")"
     vec = df.select(array_to_vector(F.expr(arr)).alias("v"))
     k = len(columns)
-    if vec.limit(2).count() < 2:
+    if len(vec.take(2)) < 2:
         rows = [(a, b, 1.0 if i == j else None) for i, a in enumerate(columns)
                 for j, b in enumerate(columns)]
     else:
@@ -309,3 +313,42 @@ def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> Da
     # (equal |r| up to rounding noise) tie and are ordered by name
     w = Window.orderBy(F.round("abs_r", 12).desc_nulls_last(), F.col("column_name").asc())
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# -------------------------------------------------------------------- drift
+
+def feature_drift(known: DataFrame, new: DataFrame, features: Sequence[str], parts: int = 256) -> DataFrame:
+    """How far each feature's distribution in ``new`` lies from that in ``known``.
+
+    One row per feature: the rows and the mean of either side, and ``drift``, the
+    largest difference between the shares of rows with at most the same value (0
+    for equal distributions, 1 for separate ranges). Values must be finite.
+
+    Equal values are counted together first. A feature's distinct values are then cut
+    into ``parts`` ranges of about equal size; each range is summed up on its own and
+    starts from the totals of the ranges below it.
+    """
+    columns = [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in features]
+    side = lambda df, a, b: _stack(df, columns, "feature, value").select(
+        "feature", "value", F.lit(a).alias("known"), F.lit(b).alias("new"))
+    counts = (side(known, 1, 0).unionByName(side(new, 0, 1)).groupBy("feature", "value")
+              .agg(F.sum("known").alias("known"), F.sum("new").alias("new")))
+    mean = lambda n: F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{n}_mean")
+    totals = counts.groupBy("feature").agg(
+        F.sum("known").alias("known_flows"), F.sum("new").alias("new_flows"), mean("known"), mean("new"),
+        F.percentile_approx("value", [i / parts for i in range(1, parts)], SKETCH_ACCURACY).alias("cuts"))
+    placed = (counts.join(F.broadcast(totals.select("feature", "cuts")), "feature")
+              .withColumn("part", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts"))
+    below = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("feature", "part").agg(F.sum("known").alias("k"), F.sum("new").alias("n"))
+              .select("feature", "part", *(F.coalesce(F.sum(c).over(below), F.lit(0)).alias(c) for c in ("k", "n"))))
+    upto = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda start, n: F.try_divide(F.col(start) + F.sum(n).over(upto), F.col(f"{n}_flows"))
+    gaps = (placed.join(F.broadcast(starts), ["feature", "part"])
+            .join(F.broadcast(totals.select("feature", "known_flows", "new_flows")), "feature")
+            .select("feature", F.abs(share("k", "known") - share("n", "new")).alias("gap"))
+            .groupBy("feature").agg(F.max("gap").alias("drift")))
+    names = known.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    flows = lambda n: F.coalesce(f"{n}_flows", F.lit(0)).alias(f"{n}_flows")
+    return names.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", flows("known"), flows("new"), "known_mean", "new_mean", "drift")

@@ -65,9 +65,10 @@ def top_labels(df: DataFrame, k: int = 3) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), LABEL, "count")
 
 
-def keep_top_labels(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows whose label is among ``labels`` (a table of at most k labels)."""
-    return df.join(F.broadcast(labels.select(LABEL)), LABEL, "left_semi")
+def keep_top_labels(df: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Rows whose label is among the few ``labels``. On a table stored by label this
+    prunes folders."""
+    return df.where(F.col(LABEL).isin(list(labels)))
 
 
 def pivot_column_name(label: str) -> str:
@@ -139,3 +140,25 @@ def traffic_by_day_protocol_label(df: DataFrame) -> DataFrame:
         F.sum(F.col("`TotLen Bwd Pkts`")).alias("bwd_bytes"),
         F.sum(F.col("`Flow Duration`").cast("bigint")).alias("duration_us"),
     )
+
+
+def attack_episodes(df: DataFrame, gap_minutes: int = 30, benign: str = BENIGN) -> DataFrame:
+    """Per attack label the periods in which its flows follow each other by at most
+    ``gap_minutes``: first and last time, flows and distinct target ports.
+
+    Time is cut into cells one gap long. The flows of a cell always belong together,
+    so they are aggregated first, and only a label's cells are put in order.
+    """
+    gap = gap_minutes * 60_000_000
+    time = F.unix_micros("Timestamp")
+    ports = (df.where((F.col(LABEL) != benign) & F.col("Timestamp").isNotNull())
+             .groupBy(LABEL, (time - F.pmod(time, F.lit(gap))).alias("cell"), "Dst_Port")
+             .agg(F.min("Timestamp").alias("started"), F.max("Timestamp").alias("ended"), F.count("*").alias("flows")))
+    in_order = Window.partitionBy(LABEL).orderBy("cell")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(in_order))
+    cells = (ports.groupBy(LABEL, "cell").agg(F.min("started").alias("started"), F.max("ended").alias("ended"))
+             .withColumn("opens", F.when(pause <= gap, 0).otherwise(1))
+             .select(LABEL, "cell", F.sum("opens").over(in_order).alias("episode")))
+    return (ports.join(cells, [LABEL, "cell"]).groupBy(LABEL, "episode")
+            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                 F.sum("flows").alias("flows"), F.count_distinct("Dst_Port").alias("ports")).drop("episode"))

@@ -43,7 +43,7 @@ from flowtide.sources.bucket import (
     header_names,
     parse_lines,
 )
-from flowtide.sources.lake import Lake, read_layer, write_layer
+from flowtide.sources.lake import Lake, read_layer, read_typed, write_layer
 
 _KEY_FIELDS = [T.StructField("object_key", T.StringType()), T.StructField("line_no", T.LongType())]
 
@@ -82,17 +82,6 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     return select_silver(normalize_names(bronze))
 
 
-def bronze_from_bucket(objects: DataFrame, lines: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Bronze rows straight from the bucket, without storing the raw layer."""
-    raw = ingest_raw_captures(objects, lines, min_rows, columns=INPUT_COLUMNS, keep_empty=True)
-    return build_bronze(raw)
-
-
-def silver_from_bucket(objects: DataFrame, lines: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Silver rows straight from the bucket, without storing the layers between."""
-    return build_silver(bronze_from_bucket(objects, lines, min_rows))
-
-
 def build_gold(silver: DataFrame, dictionary: DataFrame, dictionary_rows: int | None = None,
                features: Sequence[str] = GOLD_FEATURES) -> DataFrame:
     """Gold rows: index labels with the dictionary (fixed over all silver rows),
@@ -123,8 +112,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(_KEY_FIELDS + bronze_schema().fields)
-    return spark.read.schema(schema).parquet(path)
+    return read_typed(spark, path, T.StructType(_KEY_FIELDS + bronze_schema().fields))
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -147,11 +135,11 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def write_raw(raw: DataFrame, path: str, replace_all: bool = True) -> None:
     """Store raw rows by day. ``replace_all=False`` replaces only the days present."""
-    write_layer(raw, path, [DAY], mode="overwrite", dynamic_overwrite=not replace_all)
+    write_layer(raw.hint("rebalance", DAY), path, [DAY], mode="overwrite", dynamic_overwrite=not replace_all)
 
 
 def write_bronze(bronze: DataFrame, path: str, mode: str = "append") -> None:
-    write_layer(bronze, path, [DAY], mode=mode)
+    write_layer(bronze.hint("rebalance", DAY), path, [DAY], mode=mode)
 
 
 def write_silver(silver: DataFrame, path: str, mode: str = "append") -> None:

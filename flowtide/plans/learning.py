@@ -18,7 +18,7 @@ from flowtide.operators.models import (
     train_mlp,
     train_random_forest,
 )
-from flowtide.schema import CLASS, GOLD_FEATURES, KEY
+from flowtide.schema import CLASS, GOLD_FEATURES
 
 MODEL_NAMES = ("random_forest", "perceptron", "decision_tree")
 HOLDOUT_SPLITS = ("validation", "test")
@@ -85,7 +85,9 @@ def load_run(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame,
 
 
 def same_predictions(a: PipelineModel, b: PipelineModel, rows: DataFrame) -> bool:
-    """Whether two models score every row identically (a distributed comparison)."""
-    sa = score(a, rows, keep=list(KEY)).select(*KEY, "prediction", "probability")
-    sb = score(b, rows, keep=list(KEY)).select(*KEY, "prediction", "probability")
-    return sa.exceptAll(sb).limit(1).count() == 0 and sb.exceptAll(sa).limit(1).count() == 0
+    """Whether two models score every row identically. Both score a row in the same
+    pass, so nothing is shuffled."""
+    first = score(a, rows).drop("raw_prediction").withColumnsRenamed(
+        {"prediction": "first_prediction", "probability": "first_probability"})
+    return score(b, first).where(
+        "NOT (prediction <=> first_prediction AND probability <=> first_probability)").isEmpty()

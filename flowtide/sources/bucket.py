@@ -9,11 +9,16 @@ only the few distinct header texts are ever brought to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtide.functions.columns import capture_key, decoded_path, quoted, size_mib, sql_string
 from flowtide.schema import INPUT_COLUMNS
+from flowtide.sources.lake import shared_dir
 
 # Folder markers of the bucket: labelled daily captures and new unlabelled ones.
 CAPTURE_FOLDER = "Processed Traffic Data for ML Algorithms/"
@@ -166,21 +171,28 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
                         F.lit("STANDARD").alias("storage_class"))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Lines of the CSV files below ``root`` as a lines table (``object_key``,
-    ``line_no`` from 1, ``line``).
+    ``line_no`` from 1, ``line``); of the files ``paths`` alone, if given.
 
-    Each file is read whole into one row and split into numbered lines, so line
-    numbers are exact; a file must fit in one task's memory.
+    Files are split into blocks, so one file is read by many tasks. The lines are
+    stored in the shared folder with their block and their order in it; adding the
+    lines of a file's earlier blocks gives exact numbers. Lines end with a line
+    feed, with or without a carriage return before it.
     """
     base = root.rstrip("/")
-    text = (spark.read.format("text").option("wholetext", True)
-            .option("recursiveFileLookup", True).load(base))
-    path = decoded_path(F.col("_metadata.file_path"))
-    key = F.substring_index(path, base.split("://")[-1] + "/", -1)
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return (text.select(key.alias("object_key"),
-                        F.when(F.col("value") == "", F.array().cast("array<string>"))
-                        .otherwise(F.split(body, r"\r?\n")).alias("_lines"))
-            .select("object_key", F.posexplode("_lines").alias("pos", "line"))
-            .select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    where = base if paths is None else [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(where)
+    key = F.substring_index(decoded_path(F.col("_metadata.file_path")), base.split("://")[-1] + "/", -1)
+    store = f"{shared_dir(spark)}/lines-{uuid.uuid4().hex}"
+    (text.select(key.alias("object_key"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+     .write.parquet(store))
+    lines = spark.read.schema("object_key string, block bigint, at bigint, line string").parquet(store)
+    earlier = Window.partitionBy("object_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("object_key", "block").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
+              .select("object_key", "block", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first") + 1)
+                      .alias("shift")))
+    blocks = bounded_broadcast(blocks, blocks.count(), MAX_BROADCAST_FILES)
+    return lines.join(blocks, ["object_key", "block"]).select(
+        "object_key", (F.col("at") + F.col("shift")).alias("line_no"), "line")

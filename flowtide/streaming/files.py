@@ -1,40 +1,30 @@
-"""A landing folder of CSV capture files read as a stream, each file whole.
+"""A landing folder of CSV capture files read as a stream.
 
-Every file arrives as one row holding its whole text, so a micro-batch always
-holds complete files: the header of each file travels with its lines and a
-file is never split between batches. Files must therefore fit in one task's
-memory; bulk history goes through the batch layer jobs instead.
+The stream carries file paths only, many per micro-batch. The lines of a batch's
+files are then read like any other files, split into blocks over the cluster, so a
+batch always holds complete files and a file may have any size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from flowtide.functions.columns import decoded_path
-
-
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Stream of files below ``landing``: ``object_key`` (the path under the
-    landing folder) and ``text``. Files are taken oldest first, and a
-    file is taken however much older than the newest one it is."""
-    root = landing.rstrip("/")
-    stream = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", False)
-              .option("maxFileAge", "36500d")
-              .load(root))
-    path = decoded_path(F.col("_metadata.file_path"))
-    marker = F.lit(root.split("://")[-1] + "/")
-    key = F.substring_index(path, root.split("://")[-1] + "/", -1)
-    return stream.select(F.when(F.instr(path, marker) > 0, key).otherwise(path).alias("object_key"),
-                         F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per text line of each whole file: ``object_key``, ``line_no``
-    from 1, ``line``. A final line terminator does not make an extra line."""
-    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n\z", ""), r"\r?\n")
-    return files.select("object_key", F.posexplode(lines).alias("pos", "line")).select(
-        "object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+from flowtide.sources.bucket import read_lines
+
+
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream of the ``path`` of every file below ``landing``. Files are taken oldest
+    first, and a file is taken however much older than the newest one it is."""
+    return (spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", False)
+            .option("maxFileAge", "36500d")
+            .load(landing.rstrip("/")).select("path"))
+
+
+def landed_lines(batch: DataFrame, landing: str) -> DataFrame:
+    """The numbered lines of a micro-batch's files, keyed by their path below
+    ``landing``. The paths, as many as a batch may hold, pass through the driver."""
+    return read_lines(batch.sparkSession, landing, [r["path"] for r in batch.collect()])

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.functions.columns import capture_key
-from flowtide.operators.features import MAX_BROADCAST_LABELS, collect_bounded
+from flowtide.operators.cleaning import drop_header_rows
 from flowtide.plans.detection import detect_anomalies, type_incoming_lines
 from flowtide.schema import DAY, LABEL
-from flowtide.sources.bucket import CAPTURE_FOLDER, MIN_ROWS
-from flowtide.streaming.files import file_lines, read_landing
+from flowtide.sources.bucket import CAPTURE_FOLDER, MIN_ROWS, file_line_summary, parse_lines
+from flowtide.streaming.files import landed_lines, read_landing
 
 
 def detect_stream(spark: SparkSession, landing: str, model: PipelineModel, dictionary: DataFrame,
@@ -27,14 +27,11 @@ def detect_stream(spark: SparkSession, landing: str, model: PipelineModel, dicti
     overwrite, so a batch replayed after a failure replaces its own output
     and each flagged flow is stored exactly once. Returns the started query.
     """
-    labels = collect_bounded(dictionary.select(LABEL, "Ataque"), MAX_BROADCAST_LABELS)
-    if labels is None:
-        raise ValueError("label dictionary too large to score a stream with")
-    n_labels = labels.count()
+    n_labels = dictionary.count()
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        flows = type_incoming_lines(file_lines(batch))
-        flagged = detect_anomalies(model, flows, labels, n_labels)
+        flows = type_incoming_lines(landed_lines(batch, landing))
+        flagged = detect_anomalies(model, flows, dictionary, n_labels)
         flagged.write.mode("overwrite").parquet(f"{alerts.rstrip('/')}/batch={batch_id}")
 
     writer = (read_landing(spark, landing).writeStream.foreachBatch(score_batch)
@@ -50,40 +47,38 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     return spark.read.schema(schema).parquet(alerts).drop("batch")
 
 
-def capture_labels(files: DataFrame, folder: str = CAPTURE_FOLDER,
-                   min_rows: int = MIN_ROWS) -> DataFrame:
-    """``date`` and ``Label`` of every typed flow in whole capture files.
+def capture_labels(lines: DataFrame, folder: str = CAPTURE_FOLDER, min_rows: int = MIN_ROWS) -> DataFrame:
+    """``date`` and ``Label`` of every typed flow in the lines of whole capture files.
 
     Applies the ingestion rules file by file: files under ``min_rows`` data
     rows are skipped, repeated headers and unlabelled rows are dropped, and
     the label is found by name in each file's own header.
     """
-    lines = F.split(F.regexp_replace(F.col("text"), r"\r?\n\z", ""), r"\r?\n")
-    per_file = files.select(
-        "object_key", lines.alias("_lines"),
-        F.array_position(F.split(F.element_at(lines, 1), ","), LABEL).cast("int").alias("_pos"))
-    kept = per_file.where((F.size("_lines") - 1 >= min_rows) & (F.col("_pos") > 0))
-    rows = kept.select("object_key", "_pos",
-                       F.explode(F.slice("_lines", 2, 1 << 30)).alias("line"))
-    label = F.nullif(F.try_element_at(F.split("line", ","), F.col("_pos")), F.lit(""))
-    return (rows.select(capture_key(F.col("object_key"), folder).alias(DAY), label.alias(LABEL))
-            .where(F.col(LABEL) != F.lit(LABEL)))
+    files = (file_line_summary(lines).where(F.col("data_rows") >= min_rows)
+             .withColumn("day_key", capture_key(F.col("object_key"), folder)))
+    return drop_header_rows(parse_lines(lines, files, [LABEL])).select(DAY, LABEL)
 
 
 def label_count_stream(spark: SparkSession, landing: str, counts: str, checkpoint: str,
                        available_now: bool = True):
     """Running flows per (day, label) over capture files as they land.
 
-    A stateful streaming aggregation; after each batch the complete, small
-    table of counts replaces the stored one. Returns the started query.
+    Every micro-batch stores the counts of its own files in its own
+    ``batch=<id>`` folder with overwrite, so a replayed batch replaces its
+    earlier output. :func:`read_label_counts` adds them up. Returns the started query.
     """
-    agg = capture_labels(read_landing(spark, landing)).groupBy(DAY, LABEL).agg(
-        F.count(F.lit(1)).alias("flows"))
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        flows = capture_labels(landed_lines(batch, landing))
+        (flows.groupBy(DAY, LABEL).agg(F.count(F.lit(1)).alias("flows"))
+         .write.mode("overwrite").parquet(f"{counts.rstrip('/')}/batch={batch_id}"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts)
-
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(store)
+    writer = (read_landing(spark, landing).writeStream.foreachBatch(count_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_label_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Flows per day and label over all files landed so far."""
+    schema = "date string, Label string, flows bigint, batch bigint"
+    return spark.read.schema(schema).parquet(counts).groupBy(DAY, LABEL).agg(F.sum("flows").alias("flows"))

@@ -1,13 +1,16 @@
 """Odd file names, headers, day keys and row orders."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
 
-from flowtide.operators import features, models
+from flowtide.operators import features, models, profiling
 from flowtide.catalog import bucket as stored_bucket
 from flowtide.sources import bucket, lake
-from flowtide.streaming.files import read_landing
+from flowtide.sources.bucket import CAPTURE_FOLDER
+from flowtide.streaming.files import landed_lines, read_landing
+from flowtide.streaming.jobs import label_count_stream, read_label_counts
 
 
 def test_files_are_read_under_their_own_names(spark, scratch):
@@ -55,19 +58,80 @@ def test_late_files_are_streamed(spark, scratch):
     def land(name, days_ago):
         path = os.path.join(landing, name)
         with open(path, "w") as out:
-            out.write(name)
+            out.write(f"h\n{name}\n")
         time = os.path.getmtime(path) - days_ago * 86400
         os.utime(path, (time, time))
 
+    def store(batch, batch_id):
+        landed_lines(batch, landing).write.mode("append").parquet(f"{scratch}/out")
+
     def run():
-        read_landing(spark, landing).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt").trigger(
-            availableNow=True).start(f"{scratch}/out").awaitTermination()
+        read_landing(spark, landing).writeStream.foreachBatch(store).option(
+            "checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination()
 
     land("new.csv", 0)
     run()
-    land("late.csv", 10)
+    land("late [1].csv", 10)
     run()
-    assert sorted(r["text"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["late.csv", "new.csv"]
+    rows = spark.read.parquet(f"{scratch}/out").where("line_no = 2").collect()
+    assert sorted((r["object_key"], r["line"]) for r in rows) == [(n, n) for n in ("late [1].csv", "new.csv")]
+
+
+def test_running_label_counts_include_late_files(spark, scratch):
+    def land(name, labels):
+        folder = os.path.join(scratch, "landing", CAPTURE_FOLDER)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("Dst Port,Label\n" + "".join(f"80,{x}\n" for x in labels))
+
+    def run():
+        label_count_stream(spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ckpt").awaitTermination()
+
+    land("Monday-12-10-2026_a.csv", ["Benign"] * 63 + ["Label", ""])
+    run()
+    land("Monday-12-10-2026_b.csv", ["Benign"] * 64)
+    land("Tuesday-13-10-2026_c.csv", ["Benign"] * 63)
+    run()
+    rows = read_label_counts(spark, f"{scratch}/counts").collect()
+    assert [tuple(r) for r in rows] == [("Monday-12-10-2026", "Benign", 127)]
+
+
+def test_lines_of_a_file_of_many_blocks_are_numbered(spark, scratch):
+    texts = {"a.csv": [f"row {i}" for i in range(500)] + [""], "b.csv": ["x" * 300, "", "y"]}
+    for name, rows in texts.items():
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            out.write("".join(x + "\r\n" for x in rows))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        lines = bucket.read_lines(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = [(r["object_key"], r["line_no"], r["line"]) for r in lines.orderBy("object_key", "line_no").collect()]
+    assert found == [(n, i, x) for n, rows in texts.items() for i, x in enumerate(rows, 1)]
+
+
+def test_exact_ranks_put_nan_last_at_every_size(spark, monkeypatch):
+    values = [math.nan] * 4 + [float(i) for i in range(6)]
+    frame = spark.createDataFrame([(v,) for v in values], "x double")
+    for limit in (200_000, 3):
+        monkeypatch.setattr(profiling, "MAX_BAND_ROWS", limit)
+        found = profiling.exact_order_statistics(frame, "x", [0, 5, 6])
+        assert (found[0], found[5]) == (0.0, 5.0) and math.isnan(found[6])
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    known = spark.createDataFrame([(float(i), 1.0) for i in range(10)], "a double, b double")
+    new = spark.createDataFrame([(float(i), 2.0) for i in range(5, 15)], "a double, b double")
+    rows = {r["feature"]: r for r in profiling.feature_drift(known, new, ["a", "b"], parts=4).collect()}
+    assert abs(rows["a"]["drift"] - 0.5) < 1e-12 and rows["b"]["drift"] == 1.0
+    assert (rows["a"]["known_mean"], rows["a"]["new_mean"], rows["a"]["new_flows"]) == (4.5, 9.5, 10)
+    none = profiling.feature_drift(known, new.limit(0), ["a"]).first()
+    assert (none["known_flows"], none["new_flows"], none["new_mean"], none["drift"]) == (10, 0, None, None)
+
+
+def test_scaling_without_rows_gives_none(spark):
+    empty = spark.createDataFrame([], "a double")
+    assert features.standardize_features(empty, empty, ["a"]).collect() == []
 
 
 def test_trees_do_not_depend_on_the_stored_order(spark, sf001):

@@ -28,6 +28,7 @@ CASES = {
     "count_by_weekday": (traffic.count_by_weekday, traffic.COUNT_BY_WEEKDAY_SQL),
     "count_by_weekday_label": (traffic.count_by_weekday_label, traffic.COUNT_BY_WEEKDAY_LABEL_SQL),
     "top_protocol_by_weekday": (traffic.top_protocol_by_weekday, traffic.TOP_PROTOCOL_BY_WEEKDAY_SQL),
+    "attack_episodes": (traffic.attack_episodes, traffic.ATTACK_EPISODES_SQL),
     "attack_day": (traffic.attack_day, traffic.ATTACK_DAY_SQL),
     "top_labels": (traffic.top_labels, traffic.TOP_LABELS_SQL),
     "label_pivot": (traffic.label_pivot, traffic.LABEL_PIVOT_SQL),
