@@ -23,6 +23,8 @@ the whole sets, whose shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +33,7 @@ from pyspark.sql import Window
 
 from flowtide.llm.components import connected_components
 from flowtide.llm.storage import stored
-from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words, gram_hashes, mixed, with_text_columns
+from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words, gram_hashes, mixed, slices, with_text_columns
 
 SHINGLE = 5
 #: Linked sets share at least 3/4 of their union.
@@ -40,10 +42,9 @@ SHARED, UNION = 3, 4
 #: differ share three at least.
 DEPTH = 3
 BITS = 1024
-#: The order of shingles is learned from about this many documents; it decides how
+#: Shingles are ordered by counts kept in 2^20 shared counters. The order decides how
 #: much work is done, not what is found.
-ORDER_SAMPLE = 20_000
-MAX_FREQUENT = 1_000_000
+COUNTER_BITS = 20
 #: Up to so many document keys are broadcast to pick texts; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -61,19 +62,41 @@ def _node(s: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(s + np.uint64(len(s))), keepdims=True)).view(np.int64)[0])
 
 
-def _frequent(docs: DataFrame, key: str, text: str) -> np.ndarray:
-    """Shingles that several documents of a sample have, in rising order."""
-    count = docs.count()
-    share = min(1.0, ORDER_SAMPLE / max(1, count))
-    sample = docs.where(F.pmod(F.xxhash64(key, F.lit("order")), F.lit(1_000_000)) < int(share * 1_000_000))
+def _counters(s: np.ndarray) -> np.ndarray:
+    """The counter that each shingle shares with others."""
+    return (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"shingles": pa.array([s.view(np.int64) for s in _sets(part, text)], pa.list_(pa.int64()))}
 
-    rows = (with_text_columns(sample.select(F.col(f"`{text}`")), compute, "shingles array<long>", text, drop_text=True)
-            .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-            .where("count >= 3").orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+def _shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
+    """How often the shingles of each counter occur in all documents.
+
+    Every task sums its documents in one table of fixed size and passes it on in
+    pieces, so neither the shuffle nor the result grows with the number of shingles.
+    """
+    piece = 1 << (COUNTER_BITS - 6)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, text):
+                total += np.bincount(_counters(np.concatenate(list(_sets(part, text)))), minlength=len(total))
+        for i, counts in enumerate(total.reshape(-1, piece)):
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "counts": [counts.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.int64)
+        for i, counts in sums.items():
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "counts": [counts.tobytes()]})
+
+    schema = "piece int, counts binary"
+    out = np.zeros((64, piece), np.int64)
+    for row in docs.select(F.col(f"`{text}`")).mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect():
+        out[row["piece"]] = np.frombuffer(row["counts"], np.int64)
+    return out.ravel()
 
 
 def _signatures(docs: DataFrame, text: str) -> DataFrame:
@@ -96,22 +119,17 @@ def _signatures(docs: DataFrame, text: str) -> DataFrame:
     return with_text_columns(docs, compute, "n_shingles long, node long, bits array<long>", text, drop_text=True)
 
 
-def _first_shingles(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
+def _first_shingles(docs: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
     """``node``, set size ``n`` and ``firsts``, the first shingles in global order,
     as many as regions can need; once per node and task."""
     seen: set[int] = set()
 
-    def is_frequent(s: np.ndarray) -> np.ndarray:
-        if not len(frequent):
-            return np.zeros(len(s), bool)
-        return frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
-
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         nodes, sizes, firsts = [], [], []
         for s in _sets(part, text):
             node = _node(s) if len(s) else None
-            late = is_frequent(s)
-            ordered = np.concatenate((s[~late], s[late]))[:len(s) - _least_shared(len(s)) + DEPTH]
+            order = np.argsort(counts[_counters(s)], kind="stable")
+            ordered = s[order[:len(s) - _least_shared(len(s)) + DEPTH]]
             firsts.append(None if node is None or node in seen else ordered.view(np.int64))
             nodes.append(node)
             sizes.append(len(s))
@@ -196,7 +214,7 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     docs = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`"))
     signed = stored(_signatures(docs, text))
-    firsts = _first_shingles(docs, text, _frequent(docs, key, text))
+    firsts = _first_shingles(docs, text, _shingle_counts(docs, text))
     nodes = stored(signed.where("node IS NOT NULL").groupBy("node")
                    .agg(F.min(key).alias("doc"), F.max("n_shingles").alias("n"),
                         F.first("bits", ignorenulls=True).alias("bits"))
