@@ -56,6 +56,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def range_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives 64-bit hashes of the bytes between starts and ends."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 class Texts:
     """The texts of one slice: ``data`` holds their bytes, text ``i`` those from
     ``offsets[i]`` to ``offsets[i + 1]``. A null text has no bytes."""
@@ -98,10 +106,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * up[:-1], out=sums[1:])
-        return mixed((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return range_hashes(self.data)(self.starts, self.ends)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:

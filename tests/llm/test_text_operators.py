@@ -188,7 +188,7 @@ def test_token_counts_equal_the_best_split_of_each_word():
         return max(options, key=lambda x: round(x[0], 9))
 
     words = ["".join(w) for n in range(1, 7) for w in itertools.product("ab ", repeat=n)] + ["", "é", "ac"]
-    got = token_counts.count_tokens(words, scores, 4)
+    got = token_counts.count_tokens(words, token_counts.Pieces(scores))
     assert got == {w: best(w.encode())[1] for w in words}
     assert got["abab"] == 1 and got[""] == 0 and got["é"] == 2
 
