@@ -1,11 +1,10 @@
 """Mixes sources to target weights with Sainte-Laguë apportionment.
 
-The mix is cut into blocks of equally many words. Blocks go to sources one by one,
-each to the source with the highest quotient of its target and 1, 3, 5, ..., which
-gives whole numbers of blocks close to the targets for every run of shards. A
-source's blocks are then laid over its documents in a seeded order: over all of
-them once or more often, and over the first ones once more. Only DataFrame
-functions are used.
+The words of the mix go to sources one by one, each to the source with the highest
+quotient of its target and 1, 3, 5, ..., which gives every source, however small, a
+whole number of words next to its target. A source's words are then laid over its
+documents in a seeded order: over all of them once or more often, and over the
+first ones once more. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -52,28 +51,39 @@ def apportion(targets: DataFrame, blocks: Column) -> DataFrame:
     """Adds ``blocks``, the whole number of blocks that each source gets.
 
     Each source bids with its quotients; the highest ``blocks`` of all win, ties
-    going to the source that sorts first.
+    going to the source that sorts first. A source has ``target / (2 * q)`` bids of
+    at least ``q``, rounded. Rounding moves the sum over all sources by half a block
+    per source at most, so the last winning quotient lies between two known ones:
+    bids above both win, and only those between them are ranked.
     """
-    total = F.sum("target").over(Window.partitionBy())
-    bids = (targets.withColumn("blocks_in_all", blocks)
-            .withColumn("fair", F.coalesce(F.col("target") / F.nullif(total, F.lit(0.0)) * F.col("blocks_in_all"), F.lit(0.0)))
-            .where(F.col("target") > 0)
-            .select("source_key", "target", "blocks_in_all",
-                    F.explode(F.sequence(F.lit(0), (F.ceil("fair") + 1).cast("int"))).alias("seat"))
-            .withColumn("place", F.row_number().over(Window.orderBy(
-                F.desc(F.col("target") / (2 * F.col("seat") + 1)), "source_key"))))
-    won = bids.where(F.col("place") <= F.col("blocks_in_all")).groupBy("source_key").agg(F.count("*").alias("blocks"))
-    return targets.join(won, "source_key", "left").fillna(0, ["blocks"])
+    everything = Window.partitionBy()
+    total = F.sum("target").over(everything)
+    spread = F.count("*").over(everything) / 2 + 1
+
+    def bids(near: Column) -> Column:
+        share = F.col("target") / F.nullif(F.col("total"), F.lit(0.0))
+        return F.coalesce(F.floor(share * F.greatest(near, F.lit(0)) + 0.5), F.lit(0)).cast("long")
+
+    bounded = (targets.withColumn("all_blocks", blocks.cast("long")).withColumn("total", total).withColumn("spread", spread)
+               .withColumn("sure", bids(F.col("all_blocks") - F.col("spread")))
+               .withColumn("possible", bids(F.col("all_blocks") + F.col("spread")))
+               .withColumn("open_blocks", F.col("all_blocks") - F.sum("sure").over(everything)))
+    won = (bounded.where(F.col("possible") > F.col("sure"))
+           .select("source_key", "target", "open_blocks", F.explode(F.sequence("sure", F.col("possible") - 1)).alias("seat"))
+           .withColumn("place", F.row_number().over(Window.orderBy(
+               F.desc(F.col("target") / (2 * F.col("seat") + 1)), "source_key")))
+           .where(F.col("place") <= F.col("open_blocks")).groupBy("source_key").agg(F.count("*").alias("more")))
+    return (bounded.join(won, "source_key", "left")
+            .select(*targets.columns, (F.col("sure") + F.coalesce("more", F.lit(0))).alias("blocks")))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                seed: int = 17, blocks_per_source: int = 256, repeats: int = MAX_REPEATS,
-                weigh=cyclic_weights) -> DataFrame:
+                seed: int = 17, repeats: int = MAX_REPEATS, weigh=cyclic_weights) -> DataFrame:
     """Per document its ``size`` in words, its source's ``source_size`` and
     ``target``, and ``taken``, the words that the mix takes of it.
 
-    A document is taken whole as often as its source's blocks cover it; only the
-    document at the end of a source's last block is taken in part. Null texts have
+    A document is taken whole as often as its source's words cover it; only the
+    document at the end of them is taken in part. Null texts have
     no words; a null source is a source of its own and sorts last. Equal rows are
     mixed one by one. The same rows and seed give the same mix.
     """
@@ -86,11 +96,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     buckets = stored(sized.groupBy("source_key", "bucket").agg(F.sum("size").alias("words")))
     targets = source_targets(buckets.groupBy("source_key").agg(F.sum("words").alias("source_size")), weigh, repeats)
-    count = F.count("*").over(Window.partitionBy())
-    words = F.sum("source_size").over(Window.partitionBy())
-    quotas = apportion(targets, F.least(words, count * blocks_per_source)).withColumn(
-        "quota", F.least(F.round(F.col("blocks") * words / F.greatest(F.least(words, count * blocks_per_source), F.lit(1))),
-                         repeats * F.col("source_size")).cast("long"))
+    quotas = apportion(targets, F.sum("source_size").over(Window.partitionBy())).withColumn(
+        "quota", F.least("blocks", repeats * F.col("source_size")).cast("long"))
     before = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     places = (buckets.withColumn("bucket_start", F.coalesce(F.sum("words").over(before), F.lit(0)))
               .drop("words").join(quotas, "source_key"))

@@ -161,10 +161,9 @@ def test_sources_meet_their_targets(spark):
         sizes[r["source"]] += r["size"]
         taken[r["source"]] += r["taken"]
     expected = plain_targets(sizes)
-    block = sum(sizes.values()) / (6 * 256) + 1
     for r in got:
         assert r["source_size"] == sizes[r["source"]] and r["target"] == pytest.approx(expected[r["source"]])
-    assert all(abs(taken[s] - expected[s]) <= block for s in sizes)
+    assert all(abs(taken[s] - expected[s]) <= 1 for s in sizes) and sum(taken.values()) == sum(sizes.values())
     again = mixing.mix_sources(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     mixed = mixing.repeat_documents(docs)
@@ -173,6 +172,15 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix_sources(docs.where("source = 'empty'")).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    rows = [(i, "w " * 1000, "large") for i in range(1000)] + [(1000 + i, "w " * 50, "small") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["source"]: r for r in mixing.mix_sources(docs).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert got["small"]["taken"] == got["small"]["target"] == 600 and got["large"]["taken"] == 999_600
+    assert mixing.repeat_documents(docs).where("source = 'small'").count() == 12
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     targets = {"a": 53000.0, "b": 24000.0, "c": 23000.0, "d": 0.0}
     won = Counter()
@@ -180,6 +188,13 @@ def test_blocks_go_to_the_highest_quotients(spark):
         won[max((s for s in targets if targets[s]), key=lambda s: targets[s] / (2 * won[s] + 1))] += 1
     rows = spark.createDataFrame(list(targets.items()), "source_key string, target double")
     assert {r["source_key"]: r["blocks"] for r in mixing.apportion(rows, F.lit(7)).collect()} == {**won, "d": 0}
+    # Many small sources whose shares all round down leave several blocks to the large one.
+    targets = {"large": 5000.0} | {f"s{i:02}": 40.0 + i % 3 for i in range(30)}
+    rows = spark.createDataFrame(list(targets.items()), "source_key string, target double")
+    for blocks in (1, 9, 60, 113):
+        bids = sorted((-t / (2 * k + 1), s) for s, t in targets.items() for k in range(blocks))[:blocks]
+        got = {r["source_key"]: r["blocks"] for r in mixing.apportion(rows, F.lit(blocks)).collect()}
+        assert got == {s: 0 for s in targets} | Counter(s for _, s in bids)
 
 
 # --- preference pairs --------------------------------------------------------
