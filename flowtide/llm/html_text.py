@@ -32,13 +32,13 @@ MAX_BROADCAST_HOSTS = 100_000
 #: Elements whose content is no text of the page.
 HIDDEN = "script style template noscript svg math head title iframe object canvas audio video textarea".split()
 #: Elements around the content that never hold the article.
-AROUND = "nav footer aside form button select dialog menu fieldset".split()
+AROUND = "nav footer aside button select dialog menu fieldset".split()
 MAIN = "article main".split()
 #: Elements that do not end a block of text.
 INLINE = ("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
           "span strike strong sub sup time tt u var wbr").split()
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
-#: Words of a class, id or role that mark content around an article.
+#: A class, id or role made up of these words marks content around an article.
 AROUND_NAMES = ("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                 "footer header masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion "
                 "related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
@@ -57,27 +57,56 @@ _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 IN_MAIN, PLAIN, OUTSIDE = 2, 1, 0
 
 
-def _is_around(name: str, attributes: str, in_main: bool) -> bool:
-    if name in _AROUND or name == "header" and not in_main:
-        return True
-    if "=" not in attributes or name in ("html", "body"):
+def _is_named_around(attributes: str) -> bool:
+    """Whether a whole class, id or role says so: ``cookie-notice`` does, ``has-sidebar`` doesn't."""
+    if "=" not in attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-    return any(w in _AROUND_NAMES for w in re.split(r"[^a-z]+", names.lower()))
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split()
+    return any(words and _AROUND_NAMES.issuperset(words) for words in (re.findall(r"[a-z]+", n) for n in names))
+
+
+class _Wrapper:
+    """A form, or an element named as a part around the article. It may still turn
+    out to wrap the article or the page."""
+
+    def __init__(self, outer: _Wrapper | None, is_form: bool):
+        self.outer, self.is_form = outer, is_form
+        self.chars, self.holds_article, self.outside = 0, False, False
+
+
+def _settle(wrappers: list[_Wrapper], chars: int) -> None:
+    """Decides which wrappers stand around the article: those that hold none, but
+    not a form with most of the page's ``chars``. Outer ones come first."""
+    for w in reversed(wrappers):
+        if w.outer:
+            w.outer.chars += w.chars
+            w.outer.holds_article |= w.holds_article
+    for w in wrappers:
+        wraps = w.holds_article or w.is_form and 2 * w.chars > chars
+        w.outside = not wraps or w.outer is not None and w.outer.outside
 
 
 def page_blocks(html: str) -> list[tuple[int, str]]:
     """A page's blocks of text in order, each with where it stands: in a declared
-    article, in a part around it, or in neither."""
-    blocks: list[tuple[int, str]] = []
+    article, in a part around it, or in neither.
+
+    Neither its name nor a form makes an element a part around the article if it
+    is or holds a declared article; articles that hold comments count as well.
+    """
+    blocks: list[tuple[int, _Wrapper | None, str]] = []
     words: list[str] = []
-    stack: list[tuple[str, int, bool]] = []  # name, place and whether its text is hidden
-    place, hidden, at = PLAIN, False, 0
+    wrappers: list[_Wrapper] = []
+    stack: list[tuple[str, int, _Wrapper | None, bool]] = []  # name, place, wrapper and whether its text is hidden
+    top = (PLAIN, None, False)
+    place, wrapper, hidden = top
+    at = 0
 
     def end_block() -> None:
         text = " ".join(entities.unescape("".join(words)).split())
         if text:
-            blocks.append((place, text))
+            blocks.append((place, wrapper, text))
+            if wrapper and place != OUTSIDE:
+                wrapper.chars += len(text)
         words.clear()
 
     for tag in _TOKEN.finditer(html):
@@ -95,27 +124,35 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is None:
                 continue
-            if name in _INLINE and any(x not in _INLINE for x, _, _ in stack[depth:]):
+            if name in _INLINE and any(x[0] not in _INLINE for x in stack[depth:]):
                 continue
-            if name not in _INLINE or stack[depth][1] != place:
+            if name not in _INLINE or (stack[depth - 1][1:3] if depth else top[:2]) != (place, wrapper):
                 end_block()
             del stack[depth:]
         else:
-            around = _is_around(name, tag[4], place == IN_MAIN)
-            if name not in _INLINE or around:
+            around = name in _AROUND or name == "header" and place != IN_MAIN
+            wraps = not around and name not in _MAIN and (
+                name == "form" or name not in ("html", "body") and _is_named_around(tag[4]))
+            if name not in _INLINE or around or wraps:
                 end_block()
                 if name in _CLOSED_BY_NEXT and stack and stack[-1][0] == name:
                     stack.pop()
-                    place, hidden = stack[-1][1:] if stack else (PLAIN, False)
+                    place, wrapper, hidden = stack[-1][1:] if stack else top
             if tag[4].endswith("/") and name in _INLINE:
                 continue
             inner = OUTSIDE if around or place == OUTSIDE else IN_MAIN if name in _MAIN else place
-            stack.append((name, inner, hidden or name in _HIDDEN))
-        place, hidden = stack[-1][1:] if stack else (PLAIN, False)
+            if wraps:
+                wrapper = _Wrapper(wrapper, name == "form")
+                wrappers.append(wrapper)
+            elif name in _MAIN and inner == IN_MAIN and wrapper and not hidden:
+                wrapper.holds_article = True
+            stack.append((name, inner, wrapper, hidden or name in _HIDDEN))
+        place, wrapper, hidden = stack[-1][1:] if stack else top
     if not hidden:
         words.append(html[at:])
     end_block()
-    return blocks
+    _settle(wrappers, sum(len(text) for stands, _, text in blocks if stands != OUTSIDE))
+    return [(OUTSIDE if w and w.outside else stands, text) for stands, w, text in blocks]
 
 
 def repeated_tokens(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:

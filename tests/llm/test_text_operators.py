@@ -227,6 +227,17 @@ def test_main_text_of_marked_up_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_and_forms_never_hide_the_article():
+    text = lambda html: html_text.main_texts([html])[0]
+    for html in ("<div class='content has-sidebar'><p>Body</p></div>", "<div id=page class='no-header'>Body</div>",
+                 "<article class='post comments-open'>Body</article>", "<article class='post comments'>Body</article>",
+                 "<div class=widget><nav>Home</nav><main>Body</main></div>", "<form id=f><div>Body</div></form>",
+                 "<form><nav>Home</nav><div class=search><article>Body</article></div></form>",
+                 "<div class='cookie-notice'>We use cookies</div><p>Body</p>", "<p>Body</p><form>Name</form>",
+                 "<p>Body <span class=ad>Buy</span></p>", "<div class=comments><form>Your comment</form></div>Body"):
+        assert text(html) == "Body", html
+
+
 def test_repeated_runs_of_a_host_are_removed_where_markup_is_silent(spark):
     rng = random.Random(10)
     notice = "All rights to these pages stay with the people who wrote them down"
