@@ -3,13 +3,15 @@
 Markup splits a page into blocks and tells headers, menus, forms and the like from
 articles. Where it doesn't, repetition does: the token streams of a host's pages
 are joined, their suffixes sorted, and every long run of tokens that several
-different pages share is boilerplate. Blocks that such runs cover are removed and
+different pages share is boilerplate. Large hosts are read in groups of pages, and
+their runs are counted over all groups. Blocks that such runs cover are removed and
 the unique ones kept. A declared article is kept even where its words also stand
 elsewhere, as a quotation or a mirrored page does.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words
+from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words, gram_hashes, mixed
 
 #: Runs of this many tokens that this many different pages share are boilerplate.
 RUN_TOKENS = 8
@@ -183,19 +185,63 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
     return np.cumsum(covered)[:n] > 0
 
 
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each page of one host."""
-    parsed = [page_blocks(p) for p in pages]
-    flat = [(i, place, text) for i, blocks in enumerate(parsed) for place, text in blocks]
-    texts = Texts(pa.array([t for _, _, t in flat], pa.large_string()))
-    words = Words(texts, SPACED_WORDS)
-    tokens, page = words.hashes(), np.repeat(np.array([i for i, _, _ in flat], np.int64), words.counts)
-    # Pages that are copies of each other are one page here.
-    streams: dict[str, int] = {}
-    same = np.array([streams.setdefault("\n".join(t for _, t in blocks), i) for i, blocks in enumerate(parsed)], np.int64)
-    first = same[page] == page if len(page) else np.zeros(0, bool)
-    seen = repeated_tokens(tokens[first], page[first])
-    share = np.zeros(len(tokens))
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+
+class Site:
+    """The pages of one host, or a group of them, as blocks and tokens."""
+
+    def __init__(self, pages: list[str]):
+        self.parsed = [page_blocks(p) for p in pages]
+        self.flat = [(i, place, text) for i, blocks in enumerate(self.parsed) for place, text in blocks]
+        self.words = Words(Texts(pa.array([t for _, _, t in self.flat], pa.large_string())), SPACED_WORDS)
+        self.tokens = self.words.hashes()
+        self.page = np.repeat(np.array([i for i, _, _ in self.flat], np.int64), self.words.counts)
+        # Pages that are copies of each other are one page here.
+        self.streams: dict[str, int] = {}
+        self.same = np.array([self.streams.setdefault("\n".join(t for _, t in blocks), i)
+                              for i, blocks in enumerate(self.parsed)], np.int64)
+        self.first = self.same[self.page] == self.page if len(self.page) else np.zeros(0, bool)
+
+    def runs(self, host: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where runs of ``RUN_TOKENS`` start among the tokens of different pages,
+        a hash of each run and its host, and the page it is on."""
+        tokens, page = self.tokens[self.first], self.page[self.first]
+        grams = mixed(gram_hashes(tokens, RUN_TOKENS) ^ np.uint64(_hash(host))).view(np.int64)
+        start = np.flatnonzero(page[:len(grams)] == page[len(page) - len(grams):])
+        return start, grams[start], page[start]
+
+
+def shared_candidates(pages: list[str], host: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of a group of pages with up to ``SHARED_PAGES`` different pages that hold it, as hashes."""
+    site = Site(pages)
+    _, runs, page = site.runs(host)
+    names = np.zeros(len(pages), np.uint64)
+    for stream, i in site.streams.items():
+        names[i] = _hash(stream)
+    order = np.lexsort((page, runs))
+    runs, page = runs[order], page[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (page[1:] != page[:-1])
+    runs, page = runs[new], page[new]
+    few = np.ones(len(runs), bool)
+    few[SHARED_PAGES:] = runs[SHARED_PAGES:] != runs[:-SHARED_PAGES]
+    return runs[few], names.view(np.int64)[page[few]]
+
+
+def main_texts(pages: list[str], host: str = "", shared: np.ndarray | None = None) -> list[str]:
+    """The main text of each page of one host. If they are only a group of its
+    pages, ``shared`` has the hashes of their runs that are boilerplate on the host."""
+    site = Site(pages)
+    flat, words, first = site.flat, site.words, site.first
+    seen = repeated_tokens(site.tokens[first], site.page[first])
+    if shared is not None and len(shared):
+        start, runs, _ = site.runs(host)
+        at = start[np.isin(runs, shared)]
+        for step in range(RUN_TOKENS):
+            seen[at + step] = True
+    share = np.zeros(len(site.tokens))
     share[first] = seen
     total = np.concatenate(([0], np.cumsum(share)))
     covered = (total[words.bounds[1:]] - total[words.bounds[:-1]]) * 2 > words.counts
@@ -204,7 +250,23 @@ def main_texts(pages: list[str]) -> list[str]:
     for (i, place, text), repeated in zip(flat, covered.tolist()):
         if place == IN_MAIN or place == PLAIN and i not in declared and not repeated:
             kept[i].append(text)
-    return ["\n".join(kept[i if i in declared else same[i]]) for i in range(len(pages))]
+    return ["\n".join(kept[i if i in declared else site.same[i]]) for i in range(len(pages))]
+
+
+def _undeclared_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hosts of pages that declare no article, once per task."""
+    found: set[str] = set()
+    for batch in batches:
+        for host, html in zip(batch["host"], batch["page_html"]):
+            name = host.as_py()
+            if name not in found and all(place != IN_MAIN for place, _ in page_blocks(html.as_py())):
+                found.add(name)
+                yield pa.RecordBatch.from_arrays([pa.array([name], pa.string())], ["host"])
+
+
+def _group_runs(group: pa.Table) -> pa.Table:
+    runs, pages = shared_candidates(group["page_html"].to_pylist(), group["host"][0].as_py())
+    return pa.table({"part": pa.array(np.full(len(runs), group["part"][0].as_py(), np.int64)), "run": runs, "page": pages})
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
@@ -214,8 +276,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
 
     A null or empty page has an empty text. Pages whose address names no host form
     a host of their own. Hosts with more than ``group_chars`` characters are read
-    in several groups, chosen by a hash of the page, and runs are looked for within
-    a group. Repeated rows get equal texts; a column called ``text`` is replaced.
+    in several groups, chosen by a hash of the page. Where some of their pages declare
+    no article, runs are first counted over all groups. Repeated rows get equal texts; a column called ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c != html and c.lower() not in ("text", "host", "host_group", "page_html")]
     host = F.coalesce(F.regexp_extract(F.lower(F.col(f"`{url}`")), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
@@ -226,12 +288,27 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     rows = (pages.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("page_html"),
                          host.alias("host"))
             .join(divided, "host", "left")
-            .withColumn("host_group", F.pmod(F.xxhash64(F.col(f"`{url}`"), F.xxhash64("page_html")), F.coalesce("groups", F.lit(1))))
-            .drop("groups"))
+            .withColumn("host_group", F.pmod(F.xxhash64(F.col(f"`{url}`"), F.xxhash64("page_html")), F.coalesce("groups", F.lit(1)))))
+
+    def texts(group: pa.Table, shared: np.ndarray | None = None) -> pa.Table:
+        found = main_texts(group["page_html"].to_pylist(), group["host"][0].as_py(), shared)
+        return group.select(kept).append_column("text", pa.array(found, pa.string()))
 
     def run(group: pa.Table) -> pa.Table:
-        texts = pa.array(main_texts(group["page_html"].to_pylist()), pa.string())
-        return group.select(kept).append_column("text", texts)
+        return texts(group)
+
+    def run_with_shared(group: pa.Table, shared: pa.Table) -> pa.Table:
+        return texts(group, shared["run"].to_numpy())
 
     schema = ", ".join([*(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in kept), "text string"])
-    return rows.groupBy("host", "host_group").applyInArrow(run, schema)
+    # Only pages that declare no article need the runs of other groups.
+    silent = (rows.where(F.col("groups").isNotNull()).select("host", "page_html")
+              .mapInArrow(_undeclared_hosts, "host string").distinct().persist())
+    if silent.isEmpty():
+        return rows.drop("groups").groupBy("host", "host_group").applyInArrow(run, schema)
+    parts = rows.drop("groups").withColumn("part", F.xxhash64("host", "host_group"))
+    counted = parts.select("host", "part", "page_html").join(silent, "host", "left_semi")
+    shared = (counted.groupBy("part").applyInArrow(_group_runs, "part long, run long, page long")
+              .groupBy("run").agg(F.collect_set("page").alias("on"), F.collect_set("part").alias("parts"))
+              .where(F.size("on") >= SHARED_PAGES).select("run", F.explode("parts").alias("part")))
+    return parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(run_with_shared, schema)

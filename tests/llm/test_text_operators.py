@@ -248,6 +248,19 @@ def test_repeated_runs_of_a_host_are_removed_where_markup_is_silent(spark):
     assert [got[u] for u, _ in rows] == bodies + [notice]
 
 
+def test_texts_do_not_depend_on_the_size_of_the_host(spark):
+    rng = random.Random(11)
+    notice = "All rights to these pages stay with the people who wrote them down"
+    bodies = [" ".join(str(rng.random()) for _ in range(30)) for _ in range(60)]
+    rows = [page(f"<div>{notice}</div><div>{b}</div>" if i % 10 == 0 else f"<article>{b}</article>")
+            for i, b in enumerate(bodies)]
+    rows += [page(f"<div>{notice}</div><div>{b}</div>", f"{i}.example") for i, b in enumerate(bodies[:2])]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    for group_chars in (1_000_000, 1500):
+        got = {r["url"]: r["text"] for r in html_text.extract_main_text(pages, group_chars=group_chars).collect()}
+        assert [got[u] for u, _ in rows] == bodies + [f"{notice}\n{b}" for b in bodies[:2]]
+
+
 def test_repeated_tokens_equal_a_count_of_all_runs():
     rng = np.random.default_rng(3)
     tokens, pages = rng.integers(0, 2, 400), np.sort(rng.integers(0, 9, 400))
