@@ -41,6 +41,8 @@ SHARED, UNION = 3, 4
 #: Common shingles that name a region after its last division. Linked sets that
 #: differ share three at least.
 DEPTH = 3
+#: Regions with up to so many open pairs per member are compared at once.
+DIRECT_PAIRS = 4096
 BITS = 1024
 #: Shingles are ordered by counts kept in 2^20 shared counters. The order decides how
 #: much work is done, not what is found.
@@ -199,7 +201,7 @@ def _measured(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, tex
 
 
 def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          direct_pairs: int = 4096) -> DataFrame:
+                          direct_pairs: int = DIRECT_PAIRS) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 
     A document's set holds its distinct runs of five words, A-Z read as a-z; with
@@ -212,8 +214,15 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``direct_pairs`` is the number of open pairs per member up to which a region is
     compared at once instead of being divided again.
     """
+    return (_grouped(docs, key, text, direct_pairs)
+            .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
+
+
+def _grouped(docs: DataFrame, key: str, text: str, direct_pairs: int, *own: Column) -> DataFrame:
+    """Every document's ``key``, columns ``own``, ``n_shingles``, ``component`` and
+    ``component_id``, which several components can have where keys repeat."""
     docs = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`"))
-    signed = stored(_signatures(docs, text))
+    signed = stored(_signatures(docs.select("*", *own), text))
     firsts = _first_shingles(docs, text, _shingle_counts(docs, text))
     nodes = stored(signed.where("node IS NOT NULL").groupBy("node")
                    .agg(F.min(key).alias("doc"), F.max("n_shingles").alias("n"),
@@ -278,14 +287,28 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     named = (nodes.join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     names = named.groupBy("component").agg(F.min("doc").alias("component_id"))
-    by_node = named.join(names, "component").select("node", "component_id")
-    return (signed.select(key, "n_shingles", "node").join(by_node, "node", "left")
-            .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
+    by_node = named.join(names, "component").select("node", "component", "component_id")
+    return signed.drop("bits").join(by_node, "node", "left").drop("node")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the least key of each group of near-duplicates, with the
-    columns of ``docs``. Documents without words all stay, as do null keys."""
-    others = (similarity_components(docs, key, text).where(F.col("component_id") != F.col(key))
-              .select(F.col(key).alias("dropped_key")).distinct())
-    return docs.join(others, F.col(f"`{key}`") == F.col("dropped_key"), "left_anti")
+    """One document of each group of near-duplicates, with the columns of ``docs``:
+    the one with the least key, and of several texts under that key always the same.
+    Of rows that repeat both, one stays. Documents without words all stay, as do
+    null keys."""
+    text_key = F.xxhash64(F.col(f"`{text}`"))
+    rows = (_grouped(docs, key, text, DIRECT_PAIRS, text_key.alias("text_key")).where(F.col("component").isNotNull())
+            .select("component", F.struct(F.col(key).alias("key"), "text_key").alias("row")).where("row.key IS NOT NULL"))
+    counted = stored(rows.groupBy("component", "row").agg(F.count("*").alias("copies")))
+    kept = counted.groupBy("component").agg(F.min("row").alias("kept"))
+    # Most documents are alone in their group and need no further look.
+    marked = stored(counted.join(kept, "component").where("row != kept OR copies > 1")
+                    .select(F.col("row.key").alias("marked_key"), F.col("row.text_key").alias("marked_text"),
+                            (F.col("row") == F.col("kept")).alias("stays")))
+    same = (F.col(f"`{key}`") == F.col("marked_key")) & (text_key == F.col("marked_text"))
+    single = docs.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return single
+    once = docs.join(repeated, same).dropDuplicates(["marked_key", "marked_text"])
+    return single.unionByName(once.select(*(F.col(f"`{c}`") for c in docs.columns)))

@@ -88,6 +88,15 @@ def test_one_document_of_each_group_stays(spark):
     assert jaccard_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_keys_leave_one_document_of_each_group(spark):
+    first, second = "a b c d e f g h i j k l", "m n o p q r s t u v w x"
+    rows = [(1, first), (1, first), (1, first), (2, second), (2, "one two three four five six"), (1, second + " y"),
+            (3, second), (4, None), (4, None)]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, first), (1, second + " y"), (2, "one two three four five six"), (4, None), (4, None)], key=str)
+
+
 def test_groups_of_stored_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similarity_components(docs).collect()}
