@@ -108,14 +108,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     A document word is hit when it lies in an occurrence of 13 consecutive words
     of an item, or of a whole shorter item. ``items`` lists, as sorted strings,
-    the ids of the items found; ``contaminated`` says that at least ``hit_share``
+    the ids of the items found, without null ids; ``contaminated`` says that at least ``hit_share``
     of the words are hit. Null and empty texts have no words and are clean; items
     without words are never found; rows of ``docs`` that repeat are judged alike.
     Columns of ``docs`` with these names are replaced.
     """
     items = stored(_marks(benchmark.select(F.col(item_id).cast("string").alias("item"),
                                            F.col(item_text).alias("item_text")), "item_text", None, None))
-    marks = items.select("item", F.explode("marks").alias("mark"))
+    # Items are told apart by their text, as an id can be null or repeated.
+    items = items.withColumn("item_key", F.xxhash64("item_text"))
+    marks = items.select("item_key", F.explode("marks").alias("mark")).distinct()
     short = [r[0] for r in items.where((F.col("n_words") > 0) & (F.col("n_words") < SPAN))
              .select("n_words").distinct().collect()]
     docs = docs.drop("n_hit", "items", "contaminated")
@@ -126,8 +128,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     key = F.xxhash64(F.col(f"`{text}`"))
     pairs = (marked.where(F.size("marks") > 0)
              .select(key.alias("text_key"), F.explode(F.array_distinct("marks")).alias("mark"))
-             .join(marks, "mark").select("text_key", "item").distinct())
-    found = (pairs.join(items.select("item", "item_text"), "item")
+             .join(marks, "mark").select("text_key", "item_key").distinct())
+    found = (pairs.join(items.select("item_key", "item", "item_text"), "item_key")
              .groupBy("text_key")
              .agg(F.collect_set(F.struct("item", "item_text")).alias("candidates")))
     suspects = (marked.where(F.size("marks") > 0).withColumn("text_key", key)

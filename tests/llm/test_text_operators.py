@@ -173,6 +173,14 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_items_without_an_id_are_found_too(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    benchmark = spark.createDataFrame([(None, passage), (5, "some other item")], "item_id long, text string")
+    got = by_id(decontamination.find_contamination(documents(spark, [f"so {passage}", "clean"]), benchmark))
+    assert (got[0]["n_hit"], got[0]["items"], got[0]["contaminated"]) == (13, [], True)
+    assert not got[1]["contaminated"]
+
+
 # --- tokens ------------------------------------------------------------------
 
 def test_token_counts_equal_the_best_split_of_each_word():
