@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtide.llm import (decontamination, html_text, jaccard_join, mixing, quality_rules, quality_score, secret_scan,
-                          sharding, token_counts)
+from flowtide.llm import (decontamination, html_text, infilling, jaccard_join, mixing, quality_rules, quality_score, secret_scan,
+                          sharding, token_alignment, token_counts, vector_search)
 
 SHARDS = 24
 
@@ -73,6 +73,29 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
                                           drop_text=True)
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, drop_text=True)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the result
+    and of the text rebuilt from it."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    cut = infilling.fill_in_middle(docs, drop_text=True)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The statistics of every document and whether the quality rules keep it."""
     docs = table(spark, root, "documents").select("doc_id", "text")

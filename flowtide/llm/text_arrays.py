@@ -9,7 +9,7 @@ one very long text makes a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +135,14 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         start = end
 
 
+def free_name(taken: Iterable[str], name: str) -> str:
+    """``name``, lengthened until it differs from all ``taken`` names in any case."""
+    taken = {t.lower() for t in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]],
                       schema: str, text: str = "text", drop_text: bool = False) -> DataFrame:
     """``df`` with columns that ``compute`` derives from its text column.
