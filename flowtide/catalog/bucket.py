@@ -19,18 +19,22 @@ from flowtide.plans.layers import (
     read_raw,
     write_raw,
     publish_gold,
+    rebuild_all_layers,
     read_bronze,
     read_gold,
     read_silver,
     write_bronze,
     write_silver,
 )
+from flowtide.plans.refresh import refresh_layers
 from flowtide.sources.bucket import MIN_ROWS, read_table
 from flowtide.sources.lake import Lake, lake_for
 
 OBJECTS = "capture_objects"
 CAPTURE_LINES = "capture_lines"
 INCOMING_LINES = "incoming_lines"
+UPLOADS = "capture_uploads"
+UPLOAD_LINES = "upload_lines"
 
 
 def objects(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +114,17 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     return read_gold(spark, where.gold)
 
 
+def refreshed_lake(spark: SparkSession, root: str) -> Lake:
+    """A lake of its own that is kept up to date with later uploads. It is first filled
+    from the listed objects alone; every call then refreshes it."""
+    where = Lake(f"{lake(spark, root).root}-refreshed")
+    if not complete(spark, where.files):
+        rebuild_all_layers(spark, objects(spark, root), capture_lines(spark, root), where)
+    refresh_layers(spark, objects(spark, root), capture_lines(spark, root), read_table(spark, root, UPLOADS),
+                   read_table(spark, root, UPLOAD_LINES), where)
+    return where
+
+
 # ----------------------------------------------------------------- SQL text
 # The same layers written as plain SQL over the bucket tables (DuckDB dialect),
 # used to check the Spark queries row for row. Each query module appends its
@@ -242,3 +257,25 @@ split AS (
 
 GOLD_SQL = f"WITH {LAYERS_SQL},{LABEL_DICTIONARY_CTE},{_gold_cte()}"
 SILVER_SQL = f"WITH {LAYERS_SQL}"
+
+# The bucket's tables with the latest version of every capture file in place of the listed
+# one, and gold over them with the class numbers that the listed versions gave.
+REFRESHED_GOLD_SQL = f"""WITH known AS (WITH {LAYERS_SQL},{LABEL_DICTIONARY_CTE} SELECT * FROM label_dictionary),
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_key
+                                 ORDER BY last_modified DESC, upload_id IS NULL, upload_id DESC) AS place
+    FROM (SELECT object_key, size_bytes, last_modified, etag, NULL AS upload_id FROM main.capture_objects
+          UNION ALL SELECT object_key, size_bytes, uploaded_at, etag, upload_id FROM main.capture_uploads))
+  WHERE place = 1),
+capture_objects AS (SELECT object_key, size_bytes, last_modified, etag FROM versions),
+capture_lines AS (
+  SELECT l.object_key, line_no, line FROM main.capture_lines l
+  JOIN versions v ON v.object_key = l.object_key AND v.upload_id IS NULL
+  UNION ALL SELECT v.object_key, line_no, line FROM main.upload_lines JOIN versions v USING (upload_id)),
+{LAYERS_SQL},
+label_dictionary AS (
+  SELECT "Label", "Ataque" FROM known
+  UNION ALL
+  SELECT "Label", CAST((SELECT count(*) FROM known) + row_number() OVER (ORDER BY count(*) DESC, "Label") - 1 AS DOUBLE)
+  FROM silver WHERE "Label" NOT IN (SELECT "Label" FROM known) GROUP BY "Label"),{_gold_cte()}"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.catalog import bucket
-from flowtide.catalog.bucket import GOLD_SQL, LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL
+from flowtide.catalog.bucket import GOLD_SQL, LABEL_DICTIONARY_CTE, LAYERS_SQL, REFRESHED_GOLD_SQL, SILVER_SQL
 from flowtide.catalog.bucket import sql_cast as _cast
 from flowtide.catalog.bucket import sql_ident as _q
 from flowtide.operators import quality
@@ -64,6 +64,11 @@ def rebuild_all_layers(spark: SparkSession, root: str) -> DataFrame:
                                      bucket.capture_lines(spark, root), bucket.lake(spark, root))
 
 
+def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows after later uploads of capture files were taken into the stored layers."""
+    return layers.read_gold(spark, bucket.refreshed_lake(spark, root).gold)
+
+
 def list_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Partitions of the stored bronze table with their row counts."""
     bucket.bronze(spark, root)
@@ -164,3 +169,6 @@ SELECT * FROM silver"""
 
 BUILD_GOLD_SQL = GOLD_SQL + """
 SELECT * EXCLUDE (b, split) FROM split"""
+
+REFRESH_LAYERS_SQL = REFRESHED_GOLD_SQL + """
+SELECT * EXCLUDE (b, split) FROM split"""

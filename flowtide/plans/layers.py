@@ -43,7 +43,7 @@ from flowtide.sources.bucket import (
     header_names,
     parse_lines,
 )
-from flowtide.sources.lake import Lake, read_layer, read_typed, write_layer
+from flowtide.sources.lake import Lake, read_layer, read_typed, shared_dir, write_layer
 
 _KEY_FIELDS = [T.StructField("object_key", T.StringType()), T.StructField("line_no", T.LongType())]
 
@@ -55,19 +55,22 @@ def accepted_files(objects: DataFrame, lines: DataFrame, min_rows: int = MIN_ROW
 
 
 def ingest_raw_captures(objects: DataFrame, lines: DataFrame, min_rows: int = MIN_ROWS,
-                        columns: Sequence[str] | None = None, keep_empty: bool = False) -> DataFrame:
+                        columns: Sequence[str] | None = None, keep_empty: bool = False,
+                        known_columns: Sequence[str] = ()) -> DataFrame:
     """Raw layer: the lines of every accepted capture file, fields bound to the
     names of that file's header, all as text, plus ``date`` (the day key).
 
     Files with different headers are aligned by name (missing columns are
     null). ``columns`` fixes the output columns; by default they are the 80
-    flow columns followed by any other name a header uses. Empty fields are
-    null unless ``keep_empty`` (for callers that type the fields at once).
+    flow columns followed by any other name a header uses or ``known_columns`` has.
+    Empty fields are null unless ``keep_empty`` (for callers that type the fields at once).
+
+    The per-file summary, a row per file, is checkpointed, so lines are counted once.
     """
-    files = accepted_files(objects, lines, min_rows)
-    cols = list(columns) if columns is not None else header_names(files)
-    bound = discover_files(objects).count()
-    return parse_lines(lines, files, cols, files_bound=bound, keep_empty=keep_empty)
+    shared_dir(lines.sparkSession)
+    files = accepted_files(objects, lines, min_rows).checkpoint()
+    cols = list(columns) if columns is not None else header_names(files, known_columns)
+    return parse_lines(lines, files, cols, files_bound=files.count(), keep_empty=keep_empty)
 
 
 def build_bronze(raw: DataFrame) -> DataFrame:
@@ -162,6 +165,22 @@ def store_dictionary(spark: SparkSession, dictionary: DataFrame, path: str) -> t
     return stored, stored.count()
 
 
+def file_marks(files: DataFrame) -> DataFrame:
+    """``object_key``, ``day_key`` and a ``mark`` of the content of each file: its digest,
+    or its size and date where the bucket gives no digest."""
+    dated = F.concat_ws("@", F.col("size_bytes").cast("string"), F.col("last_modified").cast("string"))
+    return files.select("object_key", "day_key", F.coalesce("etag", dated).alias("mark"))
+
+
+def store_files(files: DataFrame, lake: Lake) -> None:
+    """Store which files, in which version, the layers were built from."""
+    file_marks(files).write.mode("overwrite").parquet(lake.files)
+
+
+def read_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    return spark.read.schema("object_key string, day_key string, mark string").parquet(lake.files)
+
+
 def rebuild_all_layers(spark: SparkSession, objects: DataFrame, lines: DataFrame, lake: Lake,
                        min_rows: int = MIN_ROWS, gold_format: str = "parquet") -> DataFrame:
     """Rebuild raw, bronze, silver and gold from the bucket, each replacing its
@@ -176,6 +195,7 @@ def rebuild_all_layers(spark: SparkSession, objects: DataFrame, lines: DataFrame
     silver = read_silver(spark, lake.silver)
     dictionary, n_labels = store_dictionary(spark, label_dictionary(silver), lake.labels)
     write_gold(build_gold(silver, dictionary, n_labels), lake.gold, gold_format, mode="overwrite")
+    store_files(discover_files(objects), lake)
     return read_gold(spark, lake.gold, gold_format)
 
 

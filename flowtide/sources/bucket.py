@@ -89,16 +89,17 @@ def capture_files(objects: DataFrame, lines: DataFrame, folder: str = CAPTURE_FO
     )
 
 
-def header_names(files: DataFrame) -> list[str]:
-    """All column names used by any file header, declared flow columns first.
+def header_names(files: DataFrame, others: Sequence[str] = ()) -> list[str]:
+    """All column names used by any file header or in ``others``, declared flow columns first.
 
     Names that differ only by case are one column, under the spelling that sorts
     first. Only the distinct names reach the driver: the columns of the raw table.
     """
     rows = (files.select(F.explode(F.split("header", ",")).alias("name"))
             .groupBy(F.lower("name").alias("plain")).agg(F.min("name").alias("name")).collect())
-    known = {c.lower() for c in INPUT_COLUMNS}
-    return list(INPUT_COLUMNS) + sorted(r["name"] for r in rows if r["plain"] not in known)
+    first = list(INPUT_COLUMNS) + [c for c in others if c not in INPUT_COLUMNS]
+    known = {c.lower() for c in first}
+    return first + sorted(r["name"] for r in rows if r["plain"] not in known)
 
 
 # Position given to a column its file's header lacks: past any line's end, so

@@ -48,6 +48,10 @@ class Lake:
     def labels(self) -> str:
         return self.path("gold_labels")
 
+    @property
+    def files(self) -> str:
+        return self.path("files")
+
     @property
     def quarantine(self) -> str:
         return self.path("quarantine")

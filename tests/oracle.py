@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("capture_objects", "capture_lines", "incoming_lines")
+TABLES = ("capture_objects", "capture_lines", "incoming_lines", "capture_uploads", "upload_lines")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
