@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,12 @@ from flowtide.catalog import bucket
 from flowtide.catalog.bucket import GOLD_SQL, sql_ident
 from flowtide.operators import evaluation, features, models
 from flowtide.plans import layers, learning
-from flowtide.schema import CLASS, GOLD_FEATURES, KEY
+from flowtide.schema import BENIGN, CLASS, GOLD_FEATURES, KEY, LABEL
 from flowtide.sources.lake import Lake
 
 SEED = models.FOREST_SEED
+# Capture days from this date on test a forest that learned from the days before.
+LATER_DAYS = "2026-10-24"
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +214,68 @@ def train_and_evaluate(spark: SparkSession, root: str, seed: int = SEED) -> Data
     return holdout_report(spark, root, seed).drop("rows")
 
 
+def _split_to_train(spark: SparkSession, root: str) -> tuple[DataFrame, Lake]:
+    g, lake = stored_gold(spark, root)
+    split = features.split_dataset(g)
+    if split.where("split = 'train'").isEmpty():
+        raise ValueError("the gold table has no training rows")
+    return split, lake
+
+
+def tune_random_forest(spark: SparkSession, root: str, tree_counts: Sequence[int] = (20, 50),
+                       depths: Sequence[int] = (5, 10), seed: int = SEED) -> DataFrame:
+    """Forests of several sizes and depths compared on validation rows; the best one is
+    kept and measured on the test rows."""
+    split, lake = _split_to_train(spark, root)
+    model, report = learning.tune_forest(split, tree_counts, depths, seed)
+    model.write().overwrite().save(lake.path(f"models/tuned_forest-{seed}"))
+    return report
+
+
+def evaluate_later_days(spark: SparkSession, root: str, cutoff: str = LATER_DAYS, seed: int = SEED) -> DataFrame:
+    """Which attacks of later capture days a forest recognises that learned from earlier ones."""
+    g, lake = stored_gold(spark, root)
+    return learning.evaluate_later_days(g, layers.read_dictionary(spark, lake.labels), cutoff, seed)
+
+
+def retrain_forest(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Refreshes the stored layers, trains a forest on them and puts it into use if it beats
+    the current one. The forest in use is stored with the refreshed label dictionary."""
+    refreshed = bucket.refreshed_lake(spark, root)
+    split = features.split_dataset(layers.read_gold(spark, refreshed.gold))
+    train = split.where("split = 'train'")
+    known = features.split_dataset(gold(spark, root)).where("split = 'train'").count()
+    rows = train.count()
+    models_of = {"current": (_trained(spark, root, "random_forest", seed)[0] if known else None, known),
+                 "new": (models.train_random_forest(train, GOLD_FEATURES, seed=seed) if rows else None, rows)}
+    report = learning.compare_forests(models_of, split)
+    for row in report.where("in_use").collect():
+        learning.save_run(spark, refreshed.path("runs/in_use"), models_of[row["forest"]][0],
+                          layers.read_dictionary(spark, refreshed.labels), report)
+    return report
+
+
+def alert_thresholds(spark: SparkSession, root: str, max_rate: float = 0.01, seed: int = SEED) -> DataFrame:
+    """Per attack class, the forest probability from which a flow should raise an alert. The
+    full curve of every class is stored beside the model."""
+    model, split, lake = _trained(spark, root, "random_forest", seed)
+    classes = model.stages[-1].getOrDefault("values")
+    path = lake.path(f"models/alert_curves-{seed}")
+    evaluation.alert_curves(_validation_predictions(model, split), classes).write.mode("overwrite").parquet(path)
+    thresholds = evaluation.alert_thresholds(spark.read.parquet(path), max_rate)
+    names = spark.createDataFrame([(c,) for c in classes], f"{CLASS} double").join(
+        layers.read_dictionary(spark, lake.labels).select(CLASS, LABEL), CLASS)
+    zero = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    return names.where(F.col(LABEL) != BENIGN).join(thresholds, CLASS, "left").select(
+        CLASS, LABEL, "threshold", zero("flows", "bigint"), zero("flagged", "bigint"), "precision", "recall",
+        zero("false_alarm_rate", "double"))
+
+
+def holdout_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test flows whose feature values also occur in the training split."""
+    return evaluation.holdout_leakage(features.split_dataset(gold(spark, root)), GOLD_FEATURES)
+
+
 def save_model_run(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Store the forest with its label dictionary and evaluation, then read them back."""
     trained, split, lake = _all_trained(spark, root, seed)
@@ -262,6 +328,14 @@ SELECT object_key, line_no, [{feats}] AS features, "Ataque" FROM gold"""
 
 ASSEMBLE_FEATURES_SQL = _assemble_sql()
 
+_FEATURES = ", ".join(map(sql_ident, GOLD_FEATURES))
+
+HOLDOUT_LEAKAGE_SQL = GOLD_SQL + f""",
+known AS (SELECT {_FEATURES}, list(DISTINCT "Ataque") AS classes FROM split WHERE split = 'train' GROUP BY ALL)
+SELECT s.split, s."Ataque", count(*) AS flows, count(k.classes) AS seen,
+       count(*) FILTER (WHERE NOT list_contains(k.classes, s."Ataque")) AS conflicting
+FROM split s LEFT JOIN known k USING ({_FEATURES}) WHERE s.split <> 'train' GROUP BY 1, 2"""
+
 _STAND_IN = """,
 pairs AS (SELECT "Ataque" AS label,
                  CASE WHEN "Fwd_Seg_Size_Min" = 20 THEN 0.0 ELSE "Ataque" END AS prediction

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from flowtide.sources.bucket import MIN_ROWS
 # Inclusive default time range of the ranked-label reports for these captures.
 RANGE_START = "2026-10-13 00:00:00"
 RANGE_END = "2026-10-27 00:00:00"
+# Columns of the weekday by label report, fixed so that its readers can rely on them.
+PIVOT_LABELS = ("Benign", "DDoS-UDP-Flood", "DDoS-HTTP-Flood")
 
 
 def count_by_weekday(spark: SparkSession, root: str) -> DataFrame:
@@ -85,12 +89,15 @@ def attack_episodes(spark: SparkSession, root: str, gap_minutes: int = 30) -> Da
     return traffic.attack_episodes(bucket.silver(spark, root), gap_minutes)
 
 
-def label_pivot(spark: SparkSession, root: str, labels: list[str] | None = None, k: int = 3,
+def label_pivot(spark: SparkSession, root: str, labels: Sequence[str] | None = PIVOT_LABELS, k: int = 3,
                 start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
-    """Weekday by label counts for the top labels of the time range."""
+    """Weekday by label counts over the flows of the range's ``k`` top labels.
+
+    ``labels`` names the columns, whether or not such flows occur; None gives a column
+    to each top label instead."""
     rows = in_range(spark, root, start, end)
-    labels = labels if labels is not None else _ranked_labels(rows, k)
-    return traffic.label_pivot(traffic.keep_top_labels(rows, labels), labels)
+    top = _ranked_labels(rows, k)
+    return traffic.label_pivot(traffic.keep_top_labels(rows, top), top if labels is None else labels)
 
 
 def stacked_label_counts(spark: SparkSession, root: str, k: int = 2, start: str = RANGE_START,

@@ -54,6 +54,12 @@ def capture_key(path: Column | str, folder: str) -> Column:
     return F.substring_index(p.substr(start, F.lit(1 << 30)), "_", 1)
 
 
+def capture_date(day_key: Column | str) -> Column:
+    """The date in a capture day key such as ``Monday-12-10-2026``, null if it has none."""
+    text = F.regexp_extract(_col(day_key), r"(\d{2}-\d{2}-\d{4})", 1)
+    return F.try_to_timestamp(text, F.lit("dd-MM-yyyy")).cast("date")
+
+
 def size_mib(c: Column | str) -> Column:
     """Bytes as mebibytes."""
     return _col(c).cast("double") / F.lit(1048576.0)

@@ -42,6 +42,7 @@ CASES = {
     "assemble_features": (learning.assemble_features, learning.ASSEMBLE_FEATURES_SQL),
     "per_class_metrics": (learning.per_class_metrics, learning.PER_CLASS_METRICS_SQL),
     "weighted_f1": (learning.weighted_f1, learning.WEIGHTED_F1_SQL),
+    "holdout_leakage": (learning.holdout_leakage, learning.HOLDOUT_LEAKAGE_SQL),
     "class_count": (learning.class_count, learning.CLASS_COUNT_SQL),
     "parse_incoming_flows": (detection.parse_incoming_flows, detection.PARSE_INCOMING_FLOWS_SQL),
     "incoming_file_report": (detection.incoming_file_report, detection.INCOMING_FILE_REPORT_SQL),
