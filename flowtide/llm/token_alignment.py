@@ -14,6 +14,7 @@ looks up the counts, comparing the keys stored beside them.
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -22,13 +23,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from flowtide.llm.perfect_hash import PARTS, PerfectHash, build_part, part_of
 from flowtide.llm.storage import stored
 from flowtide.llm.text_arrays import free_name, slices, with_text_columns
+from flowtide.llm.token_counts import PRE_TOKENS
 
 #: Distinct pairs whose counts every task holds at once; more are looked up in further rounds.
 MAX_HELD_PAIRS = 16_000_000
@@ -44,41 +48,34 @@ _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer from the content of its JSON file."""
+    """A byte-level BPE tokenizer from the content of its JSON file, whose ids must follow
+    the order of its merges."""
 
     def __init__(self, content: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = Tokenizer.from_str(content)
-        self._model.encode_special_tokens = True
+        model = json.loads(content)["model"]
         printable = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
         # Bytes without a printable character of their own use those from U+0100 on.
         other = (b for b in range(256) if b not in printable)
         byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(other)}
-        self.pieces = [b""] * self._model.get_vocab_size()
-        for token, i in self._model.get_vocab().items():
-            self.pieces[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+        merged = ["".join(merge if isinstance(merge, list) else merge.split(" ")) for merge in model["merges"]]
+        if [model["vocab"][token] for token in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError("the ids of a byte-level tokenizer must follow the order of its merges")
+        ranks = {bytes(map(byte.__getitem__, token)): model["vocab"][token] for token in [*byte, *merged]}
+        self.pieces = sorted(ranks, key=ranks.__getitem__)
         self.lengths = np.array(list(map(len, self.pieces)))
+        self.encode = tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text as it stands."""
-        return self._model.encode(text, add_special_tokens=False).ids
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word with its leading space."""
-        ids = self.encode("".join(words))
-        ends = np.cumsum(self.lengths[ids]) if ids else np.zeros(0, np.int64)
-        stops = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words]), "right").tolist()
-        return [ids[a:b] for a, b in zip([0] + stops, stops)]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with their leading spaces in a row, and how many each word has."""
+        ids = np.array(self.encode("".join(words)), np.int64)
+        stops = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w.encode()) for w in words]), "right")
+        return ids, np.diff(stops, prepend=0)
 
 
 class SentencePieceTokenizer:
     """A sentencepiece tokenizer that puts a space before each text, from its model's bytes."""
 
     def __init__(self, content: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         self._model = SentencePieceProcessor(model_proto=content)
         self.pieces = []
         for i in range(self._model.get_piece_size()):
@@ -91,8 +88,14 @@ class SentencePieceTokenizer:
         """The ids of a text that begins with a space."""
         return self._model.encode(text[1:])
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return self._model.encode([w[1:] for w in words], num_threads=1)
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with their leading spaces in a row, and how many each word has."""
+        return _flat(self._model.encode([w[1:] for w in words], num_threads=1))
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(itertools.chain.from_iterable(lists), np.int64, counts.sum()), counts
 
 
 @lru_cache(maxsize=4)
@@ -122,6 +125,17 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for. Words with white space
+    at an end have -1, unless a space marks them as whole."""
+
+    def __missing__(self, word: str) -> int:
+        if not word.startswith(" ") and (not word or word != word.strip()):
+            return -1
+        self[word] = place = len(self)
+        return place
+
+
 class Aligner:
     """Aligned words. Word ``i`` has the counts ``sizes[:, i]``, named by ``SIZES``, and
     the distinct pairs ``pairs[starts[i]:starts[i + 1]]``. With a ``table`` of counts, the
@@ -136,7 +150,7 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Places()
         self.groups: list[str] = []
         self.sizes = np.zeros((len(self.SIZES), 0), np.int64)
         self.starts = np.zeros(1, np.int64)
@@ -146,50 +160,44 @@ class Aligner:
         """The words of all texts in a row, and the bounds of each text in it."""
         if len(self.known) > MAX_KNOWN:
             self.forget()
-        found, new = [], {}
+        found, before = [], len(self.known)
         for text in texts:
-            words = text.split(" ") if text else []
-            unknown = [w for w in words if w not in self.known and w not in new]
-            if any(w != w.strip() or not w for w in unknown):
+            places = [self.known[w] for w in text.split(" ")] if text else []
+            if -1 in places:
                 # Runs of white space stay with the words around them. Words with white
                 # space at an end are kept apart by a leading space.
-                words = [w if w == w.strip() and w else " " + w for w in _WORD_GAP.split(text)]
-                unknown = [w for w in words if w not in self.known]
-            new.update(dict.fromkeys(unknown))
-            found.append(words)
-        if new:
-            self._add(list(new))
-        bounds = np.concatenate(([0], np.cumsum(list(map(len, found)), dtype=np.int64)))
-        places = map(self.known.__getitem__, itertools.chain.from_iterable(found))
-        return np.fromiter(places, np.int64, bounds[-1]), bounds
-
-    def _encoded(self, tokenizer, words: list[str]) -> list[list[int] | None]:
-        """Each word's ids, or none where they don't give the word's bytes."""
-        inner = [i for i, w in enumerate(words) if w[1:] == w.strip()]
-        out: list[list[int] | None] = [None] * len(words)
-        for i, ids in zip(inner, tokenizer.encode_words([words[i] for i in inner])):
-            out[i] = ids
+                places = [self.known[w if w == w.strip() else " " + w] for w in _WORD_GAP.split(text)]
+            found.append(places)
+        if len(self.known) > before:
+            self._add(list(itertools.islice(self.known, before, None)))
+        words, counts = _flat(found)
+        return words, np.concatenate(([0], np.cumsum(counts)))
+
+    @staticmethod
+    def _encoded(tokenizer, runs: list[tuple[bool, list[str]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in a row, how many each has, and which words they spell."""
         spelt = lambda ids: b"".join(map(tokenizer.pieces.__getitem__, ids))
-        if len(inner) == len(words) and spelt(itertools.chain.from_iterable(out)) == "".join(words).encode():
-            return out
-        for i, word in enumerate(words):
-            if out[i] is None or spelt(out[i]) != word.encode():
-                out[i] = tokenizer.encode(word)
-                if spelt(out[i]) != word.encode():
-                    out[i] = None
-        return out
+        parts = []
+        for together, run in runs:
+            if together:
+                ids, counts = tokenizer.encode_words(run)
+                if spelt(ids.tolist()) == "".join(run).encode():
+                    parts.append((ids, counts, np.ones(len(run), bool)))
+                    continue
+            lists = list(map(tokenizer.encode, run))
+            parts.append((*_flat(lists), np.array([spelt(ids) == w.encode() for ids, w in zip(lists, run)])))
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def _add(self, new: list[str]) -> None:
-        words = [w if w.startswith(" ") else " " + w for w in new]
-        a, b = (self._encoded(t, words) for t in self.tokenizers)
-        fits = [x is not None and y is not None for x, y in zip(a, b)]
-        sides = []
-        for tokenizer, encoded in zip(self.tokenizers, (a, b)):
-            encoded = [ids if ok else [] for ids, ok in zip(encoded, fits)]
-            counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, counts.sum())
-            sides.append((counts, ids, np.cumsum(tokenizer.lengths[ids])))
-        (n_a, a, ends_a), (n_b, b, ends_b) = sides
+        # Words are encoded together, except those with white space at an end and those
+        # with a character that sentencepiece takes for a space.
+        runs = [(together, [" " + w for w in run] if together else [w if w[0] == " " else " " + w for w in run])
+                for together, run in itertools.groupby(new, lambda w: w[0] != " " and "▁" not in w)]
+        encoded = [self._encoded(tokenizer, runs) for tokenizer in self.tokenizers]
+        fits = encoded[0][2] & encoded[1][2]
+        (n_a, a, ends_a), (n_b, b, ends_b) = (
+            (counts * fits, ids[np.repeat(fits, counts)], np.cumsum(tokenizer.lengths[ids[np.repeat(fits, counts)]]))
+            for tokenizer, (ids, counts, _) in zip(self.tokenizers, encoded))
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         of_a, of_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         owner = np.zeros(len(cuts), np.int64)
@@ -213,7 +221,6 @@ class Aligner:
         n_groups = np.bincount(owner, minlength=len(new))
         if self.table:
             self.groups += self._told(a, b, of_a, of_b, n_groups)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.sizes = np.hstack((self.sizes, np.stack((
             n_a, n_b, n_groups, _sums(times, starts), _sums(times * is_best, starts), _sums(times * counts, starts)))))
         self.starts = np.concatenate((self.starts, starts[1:] + len(self.pairs)))
