@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.llm.storage import stored
-from flowtide.llm.text_arrays import PLAIN_WORDS, Texts, Words, gram_hashes, with_text_columns
+from flowtide.llm.storage import stored, working_tables
+from flowtide.llm.text_arrays import PLAIN_WORDS, Texts, Words, free_name, gram_hashes, with_text_columns
+from flowtide.sources.bucket import bounded_broadcast
 
 SPAN = 13
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
 FILTER_BITS = 24
+#: Hashes of up to so many contaminated texts, 16 bytes each, are broadcast to the documents.
+MAX_BROADCAST_TEXTS = 1_000_000
 
 
 def _runs_within(bounds: np.ndarray, total: int, size: int) -> np.ndarray:
@@ -175,5 +178,13 @@ def _compare(part: pa.RecordBatch, text: str) -> dict[str, pa.Array]:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    judged = find_contamination(docs, benchmark, **options)
-    return judged.where(~F.col("contaminated")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    text = options.get("text", "text")
+    marks = {free_name(docs.columns, "text_hash"): F.xxhash64(F.col(f"`{text}`")),
+             free_name(docs.columns, "text_sum"): F.crc32(F.encode(F.col(f"`{text}`"), "UTF-8"))}
+    with working_tables(docs.sparkSession) as keep:
+        # Equal texts are judged alike, so marks of the contaminated ones are all that is kept.
+        judged = find_contamination(docs.select(F.col(f"`{text}`")), benchmark, **options)
+        dropped = keep(judged.where("contaminated").select(*(mark.alias(name) for name, mark in marks.items())).distinct())
+    dropped = bounded_broadcast(dropped, dropped.count(), MAX_BROADCAST_TEXTS)
+    same = [mark == dropped[name] for name, mark in marks.items()]
+    return docs.join(dropped, same, "left_anti")

@@ -23,7 +23,8 @@ the whole sets, whose shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flowtide.llm.components import connected_components
-from flowtide.llm.storage import stored
+from flowtide.llm.storage import stored, working_tables
 from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words, gram_hashes, mixed, slices, with_text_columns
 
 SHINGLE = 5
@@ -43,6 +44,9 @@ SHARED, UNION = 3, 4
 DEPTH = 3
 #: Regions with up to so many open pairs per member are compared at once.
 DIRECT_PAIRS = 4096
+#: Passes over the texts when duplicates are removed, where stored results of earlier
+#: steps take disk too.
+PASSES = 2
 BITS = 1024
 #: Shingles are ordered by counts kept in 2^20 shared counters. The order decides how
 #: much work is done, not what is found.
@@ -214,13 +218,29 @@ def similarity_components(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``direct_pairs`` is the number of open pairs per member up to which a region is
     compared at once instead of being divided again.
     """
-    return (_grouped(docs, key, text, direct_pairs)
-            .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
-
-
-def _grouped(docs: DataFrame, key: str, text: str, direct_pairs: int, *own: Column) -> DataFrame:
-    """Every document's ``key``, columns ``own``, ``n_shingles``, ``component`` and
-    ``component_id``, which several components can have where keys repeat."""
+    with working_tables(docs.sparkSession) as keep:
+        signed, named = _grouped(docs, key, text, direct_pairs)
+        names = named.groupBy("component").agg(F.min("doc").alias("component_id"))
+        by_node = named.join(names, "component").select("node", "component_id")
+        return keep(signed.join(by_node, "node", "left")
+                    .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
+
+
+def _shared_regions(members: DataFrame, passes: int) -> DataFrame:
+    """The members of regions with several nodes, each once. Each pass shuffles the
+    regions of one hash range, so more passes need less disk and read the texts more often."""
+    order = Window.partitionBy("region").orderBy("node")
+    parts = [stored(members.where(F.pmod("region", F.lit(passes)) == part)
+                    .withColumn("last", F.lag("node").over(order)).withColumn("next", F.lead("node").over(order))
+                    .where("(last IS NOT NULL OR next IS NOT NULL) AND (last IS NULL OR last != node)")
+                    .select("region", "node", "n", "at")) for part in range(passes)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _grouped(docs: DataFrame, key: str, text: str, direct_pairs: int, own: Sequence[Column] = (),
+             passes: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``key``, columns ``own``, ``n_shingles`` and ``node``; and every
+    node's ``component`` and least key ``doc``."""
     docs = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`"))
     signed = stored(_signatures(docs.select("*", *own), text))
     firsts = _first_shingles(docs, text, _shingle_counts(docs, text))
@@ -234,11 +254,7 @@ def _grouped(docs: DataFrame, key: str, text: str, direct_pairs: int, *own: Colu
                .where(F.col("at") <= F.col("n") - least))
     links, components = None, None
     for depth in range(1, DEPTH + 1):
-        order = Window.partitionBy("region").orderBy("node")
-        # Regions with a single node end here.
-        shared = stored(members.withColumn("last", F.lag("node").over(order)).withColumn("next", F.lead("node").over(order))
-                        .where("(last IS NOT NULL OR next IS NOT NULL) AND (last IS NULL OR last != node)")
-                        .select("region", "node", "n", "at"))
+        shared = _shared_regions(members, passes if depth == 1 else 1)
         # The original of many edited copies shares more of its shingles than they do.
         central = shared.groupBy("node").agg((F.count("*") / F.max("n")).alias("central"))
         pivots = (shared.join(central, "node").groupBy("region")
@@ -285,10 +301,8 @@ def _grouped(docs: DataFrame, key: str, text: str, direct_pairs: int, *own: Colu
                    .select("node", "n", F.col("to").alias("at"), F.xxhash64("region", "shingle").alias("region")))
 
     named = (nodes.join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    names = named.groupBy("component").agg(F.min("doc").alias("component_id"))
-    by_node = named.join(names, "component").select("node", "component", "component_id")
-    return signed.drop("bits").join(by_node, "node", "left").drop("node")
+             .select("node", "doc", F.coalesce("component", "node").alias("component")))
+    return signed.drop("bits"), named
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -297,14 +311,17 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Of rows that repeat both, one stays. Documents without words all stay, as do
     null keys."""
     text_key = F.xxhash64(F.col(f"`{text}`"))
-    rows = (_grouped(docs, key, text, DIRECT_PAIRS, text_key.alias("text_key")).where(F.col("component").isNotNull())
-            .select("component", F.struct(F.col(key).alias("key"), "text_key").alias("row")).where("row.key IS NOT NULL"))
-    counted = stored(rows.groupBy("component", "row").agg(F.count("*").alias("copies")))
-    kept = counted.groupBy("component").agg(F.min("row").alias("kept"))
-    # Most documents are alone in their group and need no further look.
-    marked = stored(counted.join(kept, "component").where("row != kept OR copies > 1")
-                    .select(F.col("row.key").alias("marked_key"), F.col("row.text_key").alias("marked_text"),
-                            (F.col("row") == F.col("kept")).alias("stays")))
+    with working_tables(docs.sparkSession) as keep:
+        signed, named = _grouped(docs, key, text, DIRECT_PAIRS, [text_key.alias("text_key")], PASSES)
+        counted = stored(signed.join(named.select("node", "component"), "node")
+                         .select("component", F.struct(F.col(key).alias("key"), "text_key").alias("row"))
+                         .where("row.key IS NOT NULL").groupBy("component", "row").agg(F.count("*").alias("copies")))
+        # Rows are joined with the kept ones by themselves, so a large component stays spread.
+        kept = counted.groupBy("component").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("stays"))
+        # Most documents are alone in their group and need no further look.
+        marked = keep(counted.join(kept, "row", "left").where("stays IS NULL OR copies > 1")
+                      .select(F.col("row.key").alias("marked_key"), F.col("row.text_key").alias("marked_text"),
+                              F.coalesce("stays", F.lit(False)).alias("stays")))
     same = (F.col(f"`{key}`") == F.col("marked_key")) & (text_key == F.col("marked_text"))
     single = docs.join(marked, same, "left_anti")
     repeated = marked.where("stays")

@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtide.llm.storage import stored
+from flowtide.llm.storage import stored, working_tables
+from flowtide.llm.text_arrays import free_name
+from flowtide.sources.bucket import bounded_broadcast
 
 #: Words end at ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
 MAX_REPEATS = 3
+#: Up to so many sources, a row of some 100 bytes each is broadcast to the documents.
+MAX_BROADCAST_SOURCES = 100_000
 
 
 def cyclic_weights(rank: Column) -> Column:
@@ -87,39 +91,73 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     no words; a null source is a source of its own and sorts last. Equal rows are
     mixed one by one. The same rows and seed give the same mix.
     """
-    source_key = F.when(F.col(source).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col(source).cast("string")))
-    sized = stored(docs.select(
-        F.col(key), F.col(source).alias("source"), source_key.alias("source_key"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("draw"))
-        .withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)).cast("int")))
+    sized, places, start = _laid_out(docs, key, text, source, seed, repeats, weigh)
+    return (sized.join(places, ["source_key", "bucket"]).withColumn("start", start)
+            .select(key, "source", "size", "source_size", "target",
+                    (F.col("rounds") * F.col("size") + _last_part()).cast("long").alias("taken")))
+
+
+def _source_key(source: str) -> Column:
+    """Tells a null source, which sorts last, from every other."""
+    return F.when(F.col(f"`{source}`").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col(f"`{source}`").cast("string")))
+
+
+def _order(key: str, text: str, seed: int) -> dict[str, Column]:
+    """A document's place in the seeded order of its source, and its size in words."""
+    draw = F.xxhash64(F.col(f"`{key}`").cast("string"), F.lit(seed))
+    return {"bucket": F.pmod(draw, F.lit(BUCKETS)).cast("int"), "draw": draw, "key": F.col(f"`{key}`"),
+            "size": F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")}
+
+
+def _last_part() -> Column:
+    """The words that a source's last round takes of a document."""
+    return F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("start")))
+
+
+def _laid_out(docs: DataFrame, key: str, text: str, source: str, seed: int, repeats: int, weigh
+              ) -> tuple[DataFrame, DataFrame, Column]:
+    """The sized documents, where each source's buckets start with its whole ``rounds`` and
+    the words of its last one, ``rest``, and the word at which a document starts."""
+    order = _order(key, text, seed)
+    sized = stored(docs.select(F.col(f"`{key}`"), F.col(f"`{source}`").alias("source"), _source_key(source).alias("source_key"),
+                               *(order[name].alias(name) for name in ("size", "draw", "bucket"))))
 
     buckets = stored(sized.groupBy("source_key", "bucket").agg(F.sum("size").alias("words")))
     targets = source_targets(buckets.groupBy("source_key").agg(F.sum("words").alias("source_size")), weigh, repeats)
-    quotas = apportion(targets, F.sum("source_size").over(Window.partitionBy())).withColumn(
-        "quota", F.least("blocks", repeats * F.col("source_size")).cast("long"))
+    quota = F.least("blocks", repeats * F.col("source_size")).cast("long")
+    rounds = F.floor(quota / F.greatest("source_size", F.lit(1)))
+    quotas = (apportion(targets, F.sum("source_size").over(Window.partitionBy())).withColumn("rounds", rounds)
+              .withColumn("rest", quota - F.col("rounds") * F.col("source_size")))
     before = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     places = (buckets.withColumn("bucket_start", F.coalesce(F.sum("words").over(before), F.lit(0)))
               .drop("words").join(quotas, "source_key"))
+    earlier = (Window.partitionBy("source_key", "bucket").orderBy("draw", key, "size")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return sized, places, F.col("bucket_start") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
-    order = Window.partitionBy("source_key", "bucket").orderBy("draw", key, "size")
-    start = F.col("bucket_start") + F.coalesce(
-        F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rounds = F.floor(F.col("quota") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("quota") - rounds * F.col("source_size")
-    return (sized.join(places, ["source_key", "bucket"]).withColumn("start", start)
-            .select(key, "source", "size", "source_size", "target",
-                    (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("start"))))
-                    .cast("long").alias("taken")))
 
-
-def repeat_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def repeat_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                     seed: int = 17, repeats: int = MAX_REPEATS, weigh=cyclic_weights) -> DataFrame:
     """The mix itself: each document as many times as the mix takes it, rounded,
-    with the columns of ``docs``. Documents without words stay once."""
-    taken = (mix_sources(docs, key, text, **options).groupBy(F.col(key).alias("mixed_key"))
-             .agg(F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))
-                        .cast("int")).alias("times")))
-    return (docs.join(taken, F.col(f"`{key}`").eqNullSafe(F.col("mixed_key")))
-            .where(F.col("times") > 0)
-            .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    with the columns of ``docs``. Documents without words stay once.
+
+    A source's last round ends at one place of its seeded order, so a row per source
+    tells how often each document is taken, and no text is shuffled.
+    """
+    source_column, cut_column, again = (free_name(docs.columns, name) for name in ("cut_source", "cut", "again"))
+    with working_tables(docs.sparkSession) as keep:
+        sized, places, start = _laid_out(docs, key, text, source, seed, repeats, weigh)
+        place = F.struct("bucket", "draw", F.col(f"`{key}`").alias("key"), "size")
+        in_last = (F.col("size") > 0) & (2 * _last_part() >= F.col("size"))
+        cuts = keep(sized.join(places, ["source_key", "bucket"]).withColumn("start", start)
+                    .groupBy(F.col("source_key").alias(source_column))
+                    .agg(F.struct(F.first("rounds").alias("rounds"), F.max(F.when(in_last, place)).alias("last")).alias(cut_column)))
+    cuts = bounded_broadcast(cuts, cuts.count(), MAX_BROADCAST_SOURCES)
+    order = _order(key, text, seed)
+    place = F.struct(*(order[name].alias(name) for name in ("bucket", "draw", "key", "size")))
+    cut = F.col(cut_column)
+    times = F.when(order["size"] == 0, 1).otherwise(
+        cut["rounds"] + F.coalesce(place <= cut["last"], F.lit(False)).cast("int")).cast("int")
+    return (docs.join(cuts, _source_key(source) == F.col(source_column)).withColumn(again, times).where(F.col(again) > 0)
+            .withColumn(again, F.explode(F.sequence(F.lit(1), F.col(again))))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
