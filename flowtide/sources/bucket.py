@@ -172,20 +172,22 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
                         F.lit("STANDARD").alias("storage_class"))
 
 
-def read_lines(spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, paths: Sequence[str] | None = None,
+               store: str | None = None) -> DataFrame:
     """Lines of the CSV files below ``root`` as a lines table (``object_key``,
     ``line_no`` from 1, ``line``); of the files ``paths`` alone, if given.
 
     Files are split into blocks, so one file is read by many tasks. The lines are
     stored in the shared folder with their block and their order in it; adding the
     lines of a file's earlier blocks gives exact numbers. Lines end with a line
-    feed, with or without a carriage return before it.
+    feed, with or without a carriage return before it. ``store`` is the folder for the
+    stored lines, which callers may delete when they no longer need the result.
     """
     base = root.rstrip("/")
     where = base if paths is None else [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(where)
     key = F.substring_index(decoded_path(F.col("_metadata.file_path")), base.split("://")[-1] + "/", -1)
-    store = f"{shared_dir(spark)}/lines-{uuid.uuid4().hex}"
+    store = store or f"{shared_dir(spark)}/lines-{uuid.uuid4().hex}"
     (text.select(key.alias("object_key"), F.col("_metadata.file_block_start").alias("block"),
                  F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line"))
      .write.parquet(store))

@@ -10,6 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +89,17 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder below the shared one, deleted with all it holds when the block ends."""
+    path = f"{shared_dir(spark)}/working-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lake_root(spark: SparkSession, source: str) -> str:
     """A lake folder for data read from ``source``, inside the shared folder.
 

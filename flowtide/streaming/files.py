@@ -7,9 +7,13 @@ batch always holds complete files and a file may have any size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.sources.bucket import read_lines
+from flowtide.sources.lake import working_folder
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -24,7 +28,10 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
             .load(landing.rstrip("/")).select("path"))
 
 
-def landed_lines(batch: DataFrame, landing: str) -> DataFrame:
+@contextmanager
+def landed_lines(batch: DataFrame, landing: str) -> Iterator[DataFrame]:
     """The numbered lines of a micro-batch's files, keyed by their path below
-    ``landing``. The paths, as many as a batch may hold, pass through the driver."""
-    return read_lines(batch.sparkSession, landing, [r["path"] for r in batch.collect()])
+    ``landing``, until the block ends. The paths, as many as a batch may hold, pass
+    through the driver."""
+    with working_folder(batch.sparkSession) as store:
+        yield read_lines(batch.sparkSession, landing, [r["path"] for r in batch.collect()], store)

@@ -63,7 +63,8 @@ def test_late_files_are_streamed(spark, scratch):
         os.utime(path, (time, time))
 
     def store(batch, batch_id):
-        landed_lines(batch, landing).write.mode("append").parquet(f"{scratch}/out")
+        with landed_lines(batch, landing) as lines:
+            lines.write.mode("append").parquet(f"{scratch}/out")
 
     def run():
         read_landing(spark, landing).writeStream.foreachBatch(store).option(
