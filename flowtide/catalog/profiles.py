@@ -8,7 +8,7 @@ from flowtide.catalog import bucket
 from flowtide.catalog.bucket import LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL, numeric_finite_sql
 from flowtide.catalog.bucket import sql_ident as q
 from flowtide.functions.columns import all_finite
-from flowtide.operators import profiling
+from flowtide.operators import profiling, selection
 from flowtide.operators.cleaning import cast_columns, select_numeric
 from flowtide.operators.features import attach_classes, index_labels
 from flowtide.plans.layers import read_dictionary
@@ -90,6 +90,11 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
     return profiling.target_correlation(_indexed_finite(spark, root), SILVER_NUMERIC, CLASS)
 
 
+def choose_features(spark: SparkSession, root: str, k: int = 22, groups: int = 10) -> DataFrame:
+    """The numeric columns that together tell most about the attack class."""
+    return selection.choose_features(_indexed_finite(spark, root), SILVER_NUMERIC, k, groups)
+
+
 # -------------------------------------------------------------- result SQL
 # What each query returns, stated in plain SQL over the bucket tables.
 

@@ -31,7 +31,7 @@ def schema_report(df: DataFrame, skip: Sequence[str] = KEY) -> DataFrame:
         rows, "position int, column_name string, data_type string")
 
 
-def _stack(df: DataFrame, entries: Sequence[tuple[str, str]], names: str,
+def stack_columns(df: DataFrame, entries: Sequence[tuple[str, str]], names: str,
            keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and entry: each entry is a column name and SQL text
     of its value(s). The per-column profiles group this long form by column
@@ -44,7 +44,7 @@ def _stack(df: DataFrame, entries: Sequence[tuple[str, str]], names: str,
 def describe_columns(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Count, mean, sample deviation, min and max of the finite values of each
     column, taken as double; null, NaN and infinities are ignored."""
-    long = _stack(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
+    long = stack_columns(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
     v = F.expr(f"CASE WHEN {is_finite_sql('value')} THEN value END")
     return long.groupBy("column_name").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
@@ -54,14 +54,14 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) ->
 def null_counts(df: DataFrame, skip: Sequence[str] = KEY) -> DataFrame:
     """Columns with at least one null, with how many. NaN is a value, not a null."""
     cols = [c for c in df.columns if c not in set(skip)]
-    long = _stack(df, [(c, f"{quoted(c)} IS NULL") for c in cols], "column_name, is_null")
+    long = stack_columns(df, [(c, f"{quoted(c)} IS NULL") for c in cols], "column_name, is_null")
     return (long.groupBy("column_name").agg(F.count_if("is_null").alias("nulls"))
             .where(F.col("nulls") > 0))
 
 
 def nonfinite_counts(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) -> DataFrame:
     """Per numeric column with any NaN or infinity: counts of NaN, +inf and -inf."""
-    long = _stack(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
+    long = stack_columns(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value")
     v = F.col("value")
     return (long.groupBy("column_name").agg(
         F.count_if(F.isnan(v)).alias("nan_count"),
@@ -301,7 +301,7 @@ def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> Da
     updates) from the long form grouped by column, so no matrix is built.
     """
     t = f"CAST({quoted(target)} AS DOUBLE)"
-    long = _stack(df.selectExpr("*", f"{t} AS _target"),
+    long = stack_columns(df.selectExpr("*", f"{t} AS _target"),
                   [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns],
                   "column_name, value", keep=["_target"])
     stats = long.groupBy("column_name").agg(
@@ -329,7 +329,7 @@ def feature_drift(known: DataFrame, new: DataFrame, features: Sequence[str], par
     starts from the totals of the ranges below it.
     """
     columns = [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in features]
-    side = lambda df, a, b: _stack(df, columns, "feature, value").select(
+    side = lambda df, a, b: stack_columns(df, columns, "feature, value").select(
         "feature", "value", F.lit(a).alias("known"), F.lit(b).alias("new"))
     counts = (side(known, 1, 0).unionByName(side(new, 0, 1)).groupBy("feature", "value")
               .agg(F.sum("known").alias("known"), F.sum("new").alias("new")))
