@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from flowtide.schema import INPUT_COLUMNS
+from flowtide.plans.layers import gold_schema
+from flowtide.schema import GOLD_FEATURES, INPUT_COLUMNS
 from flowtide.sources.bucket import CAPTURE_FOLDER
 
 HEADER = ",".join(INPUT_COLUMNS)
@@ -33,3 +35,16 @@ def make_bucket(spark, files: dict[str, list[str]]):
                                        "etag string, storage_class string")
     ln = spark.createDataFrame(lines, "object_key string, line_no bigint, line string")
     return o, ln
+
+
+def made_up_gold(spark, rows=600, days=("12-10-2026", "13-10-2026"), classes=3):
+    """Flows of several classes, each with feature values around its own number."""
+    rng = random.Random(11)
+    data = []
+    for i in range(rows):
+        c = rng.randrange(classes)
+        values = [int(10 * c + rng.randint(0, 12)) for _ in GOLD_FEATURES]
+        kinds = [f.dataType.typeName() for f in gold_schema().fields[2:-1]]
+        data.append((f"{CAPTURE_FOLDER}Day-{days[i % len(days)]}_f.csv", i,
+                     *(float(v) if k == "double" else v for v, k in zip(values, kinds)), float(c)))
+    return spark.createDataFrame(data, gold_schema())
