@@ -33,10 +33,16 @@ def _group(name: str, children: list[Node]) -> Node:
     return Node(name, sum(c.weight for c in children), None, tuple(children))
 
 
-def shard_tree(shards: int, racks: int = 3, per_rack: int = 4) -> Node:
-    """A tree of equally weighted shards in regions of ``racks`` racks each."""
+def shard_tree(shards: int, racks: int = 3, per_rack: int = 4, planned: int = 24) -> Node:
+    """A tree of equally weighted shards in regions of ``racks`` racks each.
+
+    Shards beyond the ``planned`` ones are added one by one, each as by
+    :func:`with_new_shard`, so every further shard only takes documents into itself.
+    """
     if shards < 1:
         raise ValueError("a tree needs at least one shard")
+    if shards > planned:
+        return with_new_shard(shard_tree(shards - 1, racks, per_rack, planned))
     leaves = [Node(f"shard-{i}", 1.0, i) for i in range(shards)]
     rows = [_group(f"rack-{i}", leaves[i:i + per_rack]) for i in range(0, shards, per_rack)]
     return _group("root", [_group(f"region-{i}", rows[i:i + racks]) for i in range(0, len(rows), racks)])

@@ -114,6 +114,15 @@ def test_a_new_shard_takes_documents_and_no_other_does(spark):
     assert 600 < len(moved) < 1000 and {r["grown_shard"] for r in moved} == {24}
 
 
+def test_growing_shard_by_shard_moves_documents_only_into_the_new_one(spark):
+    docs = spark.range(6000).withColumnRenamed("id", "doc_id")
+    for shards in range(24, 30):
+        now = sharding.place_documents(docs, sharding.shard_tree(shards))
+        grown = sharding.with_shard(now, F.col("doc_id").cast("string"), sharding.shard_tree(shards + 1), "next").collect()
+        assert {r["next"] for r in grown if r["next"] != r["shard"]} == {shards}
+        assert all(r["next"] == r["grown_shard"] for r in grown)
+
+
 def test_a_changed_weight_moves_documents_only_through_its_subtree(spark):
     tree = sharding.shard_tree(24)
     first, second = tree.children
