@@ -28,7 +28,7 @@ from flowtide.plans.layers import (
 )
 from flowtide.plans.refresh import refresh_layers
 from flowtide.sources.bucket import MIN_ROWS, read_table
-from flowtide.sources.lake import Lake, lake_for
+from flowtide.sources.lake import Lake, complete, lake_for
 
 OBJECTS = "capture_objects"
 CAPTURE_LINES = "capture_lines"
@@ -68,12 +68,6 @@ def version_stamp(spark: SparkSession, root: str, tables=(OBJECTS, CAPTURE_LINES
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
-def complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` finished (its success marker exists)."""
-    fs, p = _fs(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def lake(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> Lake:
     """The lake of the bucket's current version of its tables (and of the row
     minimum its files must meet, when that is not the default)."""

@@ -35,6 +35,15 @@ def detect_anomalies(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
     return spark.read.parquet(run)
 
 
+def detect_unknown_attacks(spark: SparkSession, root: str, max_share: float = 0.01) -> DataFrame:
+    """Incoming flows unlike known benign traffic, stored as alerts in a folder of their own."""
+    split = split_dataset(bucket.gold(spark, root))
+    lake = bucket.lake(spark, root)
+    return detection.detect_unknown_attacks(
+        split, parse_incoming_flows(spark, root), layers.read_dictionary(spark, lake.labels),
+        f"{lake.alerts}-unknown/run-{uuid.uuid4().hex}", max_share)
+
+
 def incoming_alert_summary(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Flagged flows per incoming day and predicted label."""
     return detection.alert_summary(detect_anomalies(spark, root, seed))

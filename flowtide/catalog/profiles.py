@@ -9,10 +9,13 @@ from flowtide.catalog.bucket import LABEL_DICTIONARY_CTE, LAYERS_SQL, SILVER_SQL
 from flowtide.catalog.bucket import sql_ident as q
 from flowtide.functions.columns import all_finite
 from flowtide.operators import profiling, selection
-from flowtide.operators.cleaning import cast_columns, select_numeric
+from flowtide.operators.cleaning import cast_columns, normalize_names, select_numeric
 from flowtide.operators.features import attach_classes, index_labels
 from flowtide.plans.layers import read_dictionary
+from flowtide.plans.refresh import refresh_daily_profiles
 from flowtide.schema import CLASS, KEY, LABEL, SILVER_NUMERIC, WEEK_DAY
+from flowtide.sources.bucket import CAPTURE_FOLDER, discover_files
+from flowtide.sources.lake import lake_for
 
 
 def schema_report(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +39,13 @@ def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     return profiling.describe_columns(bucket.silver(spark, root))
 
 
+def weekly_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every numeric column by week. Days are profiled once and again only when their files change."""
+    flows = normalize_names(bucket.bronze(spark, root))
+    files = discover_files(bucket.objects(spark, root), CAPTURE_FOLDER)
+    return profiling.weekly_profiles(refresh_daily_profiles(flows, files, lake_for(spark, root)))
+
+
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     """Silver columns with missing values, with how many."""
     return profiling.null_counts(bucket.silver(spark, root))

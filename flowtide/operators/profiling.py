@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowtide.functions.columns import is_finite_sql, quoted, sql_string
-from flowtide.schema import KEY, SILVER_NUMERIC
+from flowtide.functions.columns import capture_date, is_finite_sql, quoted, sql_string
+from flowtide.schema import DAY, KEY, SILVER_NUMERIC
 
 _INF = float("inf")
 
@@ -51,6 +51,41 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC) ->
         F.min(v).alias("min_value"), F.max(v).alias("max_value"))
 
 
+#: Size of the quantile sketches of daily profiles; their rank error is below 0.5 %.
+DAILY_SKETCH_SIZE = 2000
+
+
+def daily_profiles(df: DataFrame, columns: Sequence[str] = SILVER_NUMERIC, day: str = DAY) -> DataFrame:
+    """One profile per day and column that can be merged with those of other days: all
+    rows, nulls, and the count, sum, extremes and a quantile sketch of the finite values."""
+    long = stack_columns(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "column_name, value", [day])
+    v = F.expr(f"CASE WHEN {is_finite_sql('value')} THEN value END")
+    return long.groupBy(day, "column_name").agg(
+        F.count("*").alias("flows"), F.count_if(F.col("value").isNull()).alias("nulls"), F.count(v).alias("n"),
+        F.sum(v).alias("total"), F.min(v).alias("min_value"), F.max(v).alias("max_value"),
+        F.kll_sketch_agg_double(v, F.lit(DAILY_SKETCH_SIZE)).alias("sketch"))
+
+
+def weekly_profiles(profiles: DataFrame, day: str = DAY) -> DataFrame:
+    """Daily profiles merged by week, from Monday on. Days without a real date are left out.
+
+    Quartiles are values of the week within about half a percent of the exact rank. Sums are added
+    in the order of days, so the other columns don't depend on how the profiles are stored.
+    """
+    totals = F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct(day, "total"))))
+    weeks = (profiles.withColumn("week_start", F.date_trunc("week", capture_date(day)).cast("date"))
+             .where("week_start IS NOT NULL").groupBy("week_start", "column_name").agg(
+                 *(F.sum(c).alias(c) for c in ("flows", "nulls", "n")),
+                 F.aggregate(totals, F.lit(0.0), lambda sum_, one: sum_ + one["total"]).alias("total"),
+                 F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+                 F.kll_merge_agg_double("sketch").alias("sketch")))
+    quartiles = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(
+        "sketch", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+    return weeks.withColumn("q", quartiles).select(
+        "week_start", "column_name", "flows", "nulls", "n", F.try_divide("total", "n").alias("mean"),
+        "min_value", "max_value", *(F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
+
+
 def null_counts(df: DataFrame, skip: Sequence[str] = KEY) -> DataFrame:
     """Columns with at least one null, with how many. NaN is a value, not a null."""
     cols = [c for c in df.columns if c not in set(skip)]

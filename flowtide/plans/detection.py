@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtide.functions.columns import all_finite
 from flowtide.operators.cleaning import conform_to_schema, normalize_names
+from flowtide.operators.density import fit_density, shares_at_least, unusual_rows
 from flowtide.operators.features import MAX_BROADCAST_LABELS
 from flowtide.operators.models import score
 from flowtide.schema import BENIGN, CLASS, DAY, FLOW_FIELDS, GOLD_FEATURES, INCOMING_COLUMNS, KEY, LABEL
@@ -72,6 +73,36 @@ def detect_anomalies(model: PipelineModel, flows: DataFrame, dictionary: DataFra
                     F.array_max("probability").alias("probability")))
 
 
+def detect_unknown_attacks(split: DataFrame, flows: DataFrame, dictionary: DataFrame, path: str,
+                           max_share: float = 0.01, features: list[str] = GOLD_FEATURES) -> DataFrame:
+    """Flows unlike known benign traffic, stored in ``path`` and read back.
+
+    A density model learns from the benign training rows of ``split`` alone. A flow is
+    flagged if at most ``max_share`` of the benign validation rows are as unusual; that
+    share is its ``benign_share``, and ``max_share`` the accepted rate of false alarms.
+    Without benign training or validation rows nothing is flagged. Beside the flagged
+    ``flows`` the folder holds ``labels``: how many test rows of each label the same rule flags.
+    """
+    spark = flows.sparkSession
+    labelled = split.join(F.broadcast(dictionary.select(CLASS, LABEL)), CLASS)
+    benign = labelled.where(F.col(LABEL) == BENIGN)
+    density = fit_density(benign.where("split = 'train'"), features)
+    known = benign.where("split = 'validation'")
+    if density is None or known.isEmpty():
+        return flows.select(*KEY, DAY, F.lit(0.0).alias("benign_share")).limit(0)
+    shares = shares_at_least(density.scores(known, []))
+    scorable = flows.where(all_finite(list(features)))
+    (unusual_rows(density.scores(scorable, [*KEY, DAY]), shares, max_share)
+     .select(*KEY, DAY, F.col("share").alias("benign_share")).write.parquet(f"{path}/flows"))
+    tested = density.scores(labelled.where("split = 'test'"), [LABEL])
+    flagged = unusual_rows(tested, shares, max_share).groupBy(LABEL).agg(F.count("*").alias("flagged"))
+    (tested.groupBy(LABEL).agg(F.count("*").alias("flows")).join(flagged, LABEL, "left")
+     .select(LABEL, "flows", F.coalesce("flagged", F.lit(0)).alias("flagged"),
+             (F.coalesce("flagged", F.lit(0)) / F.col("flows")).alias("flagged_share"))
+     .write.parquet(f"{path}/labels"))
+    return spark.read.parquet(f"{path}/flows")
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Flagged flows and their mean probability per day and predicted label."""
     return alerts.groupBy(DAY, "predicted_label").agg(

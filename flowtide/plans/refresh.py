@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 
 from flowtide.functions.columns import capture_key, decoded_path
 from flowtide.operators.features import MAX_BROADCAST_LABELS
+from flowtide.operators.profiling import daily_profiles
 from flowtide.plans import layers
 from flowtide.schema import CLASS, DAY, KEY, LABEL
 from flowtide.sources.bucket import CAPTURE_FOLDER, MAX_BROADCAST_FILES, MIN_ROWS, bounded_broadcast, discover_files
-from flowtide.sources.lake import Lake, shared_dir, write_layer
+from flowtide.sources.lake import Lake, complete, shared_dir, write_layer
 
 
 def counting_versions(objects: DataFrame, uploads: DataFrame, folder: str = CAPTURE_FOLDER) -> DataFrame:
@@ -127,3 +128,23 @@ def refresh_layers(spark: SparkSession, objects: DataFrame, lines: DataFrame, up
     replace_partitions(rows, lake.gold, CLASS, classes)
     layers.store_files(versions, lake)
     return layers.read_gold(spark, lake.gold)
+
+
+def refresh_daily_profiles(flows: DataFrame, files: DataFrame, lake: Lake) -> DataFrame:
+    """The stored daily profiles of a lake, after profiling the days whose files are new,
+    changed or gone. No other day of ``flows`` is read. ``files`` lists the capture files
+    with their day keys; which of them are profiled is stored last, so a refresh that
+    was stopped is done again.
+    """
+    spark, profiles = flows.sparkSession, lake.path("daily_profiles")
+    done = Lake(profiles + "_of")
+    stored = layers.read_files(spark, done) if complete(spark, done.files) else layers.file_marks(files).limit(0)
+    days = changed_days(stored, files)
+    new = daily_profiles(flows.where(F.col(DAY).isin(days)))
+    if days:
+        # A row without a column name for every day replaces the profile of a day that has no flows any more.
+        each = spark.createDataFrame([(day,) for day in days], f"{DAY} string")
+        write_layer(new.unionByName(each, allowMissingColumns=True).hint("rebalance", DAY), profiles, [DAY],
+                    mode="overwrite", dynamic_overwrite=True)
+        layers.store_files(files, done)
+    return spark.read.schema(new.schema).parquet(profiles).where("column_name IS NOT NULL")

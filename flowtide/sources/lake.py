@@ -114,6 +114,12 @@ def lake_for(spark: SparkSession, source: str) -> Lake:
     return Lake(lake_root(spark, source))
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished (its success marker exists)."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "append", fmt: str = "parquet",
                 dynamic_overwrite: bool = False) -> None:
