@@ -40,36 +40,126 @@ MAIN = "article main".split()
 INLINE = ("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
           "span strike strong sub sup time tt u var wbr").split()
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
-#: A class, id or role made up of these words marks content around an article.
+#: A class, id or role that has one of these words marks content around an article...
 AROUND_NAMES = ("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                 "footer header masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion "
                 "related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
                 "complementary contentinfo search alert").split()
-
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"|<(script|style|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-
-_HIDDEN, _AROUND, _MAIN, _INLINE, _VOID, _AROUND_NAMES = map(frozenset, (HIDDEN, AROUND, MAIN, INLINE, VOID, AROUND_NAMES))
+#: ...if its other words only say which part of the page it is. Single letters say nothing.
+PART_NAMES = ("area articles bar block bottom box buttons column container entry global group holder inner item items left "
+              "links list main mobile module outer page panel placeholder post posts primary right secondary section site "
+              "slot stories thread top unit widgets wrap wrapper").split()
+#: Beside these words, and inside an article without other words, a header holds the article's own title.
+ARTICLE_NAMES = "entry page post".split()
+#: Elements whose content is text up to their end tag, whatever it looks like.
+RAW = "script style textarea title".split()
+
+_ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+
+_HIDDEN, _AROUND, _MAIN, _INLINE, _VOID, _AROUND_NAMES, _PART_NAMES, _ARTICLE_NAMES = map(
+    frozenset, (HIDDEN, AROUND, MAIN, INLINE, VOID, AROUND_NAMES, PART_NAMES, ARTICLE_NAMES))
 #: Elements that end when another one of them, or a heading, begins.
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 IN_MAIN, PLAIN, OUTSIDE = 2, 1, 0
 
 
-def _is_named_around(attributes: str) -> bool:
-    """Whether a whole class, id or role says so: ``cookie-notice`` does, ``has-sidebar`` doesn't."""
-    if "=" not in attributes:
+def _markup(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """The page's markup in order: start, end, whether it is an end tag, name and attributes.
+
+    Comments, declarations and elements with raw text have no name. The scan only moves
+    forward: where an end is missing once, it isn't looked for again. A comment or raw text
+    without an end takes the rest of the page, a ``<`` without a later ``>`` is text, and
+    after an unclosed quote tags end at their first ``>``.
+    """
+    at, quotes, sections = html.find("<"), True, True
+    while at >= 0:
+        closing, name, attributes = False, "", ""
+        tag = _TAG_NAME.match(html, at)
+        if tag:
+            whole = _ATTRIBUTES.match(html, tag.end()) if quotes else None
+            quotes = whole is not None
+            end = whole.end() if whole else html.find(">", tag.end()) + 1
+            if not end:
+                return
+            closing, name, attributes = bool(tag[1]), tag[2].lower(), html[tag.end():end - 1]
+            if name in _RAW_END and not closing:
+                last = _RAW_END[name].search(html, end)
+                end, name = last.end() if last else len(html), ""
+        elif html.startswith("<!--", at):
+            end = html.find("-->", at + 4) + 3
+            end = end if end > 2 else len(html)
+        elif html.startswith(("<!", "<?"), at):
+            end = html.find("]]>", at) + 3 if sections and html.startswith("<![CDATA[", at) else 0
+            if end == 2:
+                sections, end = False, 0
+            end = end or html.find(">", at) + 1
+            if not end:
+                return
+        else:
+            at = html.find("<", at + 1)
+            continue
+        yield at, end, closing, name, attributes
+        at = html.find("<", end)
+
+
+def _is_around(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role says so: ``comment-list`` does, ``has-sidebar`` doesn't."""
+    words = {w for w in map(str.lower, _NAME_WORD.findall(name)) if len(w) > 1}
+    marks = words & _AROUND_NAMES
+    if marks == {"header"} and (in_article and words == marks or words & _ARTICLE_NAMES):
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split()
-    return any(words and _AROUND_NAMES.issuperset(words) for words in (re.findall(r"[a-z]+", n) for n in names))
+    return bool(marks) and words - marks <= _PART_NAMES
+
+
+def _marks(attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is named as a part around the article, and whether it isn't shown."""
+    around = unseen = False
+    if attributes and not attributes.isspace():
+        for key, *values in _ATTRIBUTE.findall(attributes):
+            key, value = key.lower(), "".join(values)
+            if key in ("class", "id", "role"):
+                around = around or any(_is_around(name, in_article) for name in value.split())
+            unseen = unseen or key == "hidden" or key == "style" and _NOT_SHOWN.search(value) is not None
+    return around, unseen
+
+
+class _Open:
+    """The open elements: name, place, wrapper and whether their text is hidden. Positions are
+    kept by name, so that an end tag finds its element without a search."""
+
+    def __init__(self, top: tuple):
+        self.top, self.elements = top, []
+        self.by_name: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def push(self, name: str, *state) -> None:
+        self.by_name.setdefault(name, []).append(len(self.elements))
+        if name not in _INLINE:
+            self.blocks.append(len(self.elements))
+        self.elements.append((name, state))
+
+    def cut(self, depth: int) -> None:
+        while len(self.elements) > depth:
+            name, _ = self.elements.pop()
+            self.by_name[name].pop()
+            if name not in _INLINE:
+                self.blocks.pop()
+
+    def state(self, depth: int | None = None) -> tuple:
+        """What holds inside the innermost element, or the innermost of the first ``depth``."""
+        depth = len(self.elements) if depth is None else depth
+        return self.elements[depth - 1][1] if depth else self.top
 
 
 class _Wrapper:
-    """A form, or an element named as a part around the article. It may still turn
-    out to wrap the article or the page."""
+    """A form, or an element that isn't shown or is named as a part around the article. It
+    may still turn out to wrap the article or the page."""
 
     def __init__(self, outer: _Wrapper | None, is_form: bool):
         self.outer, self.is_form = outer, is_form
@@ -98,9 +188,8 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     blocks: list[tuple[int, _Wrapper | None, str]] = []
     words: list[str] = []
     wrappers: list[_Wrapper] = []
-    stack: list[tuple[str, int, _Wrapper | None, bool]] = []  # name, place, wrapper and whether its text is hidden
-    top = (PLAIN, None, False)
-    place, wrapper, hidden = top
+    place, wrapper, hidden = PLAIN, None, False
+    stack = _Open((place, wrapper, hidden))
     at = 0
 
     def end_block() -> None:
@@ -111,36 +200,36 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
                 wrapper.chars += len(text)
         words.clear()
 
-    for tag in _TOKEN.finditer(html):
+    for start, end, closing, name, attributes in _markup(html):
         if not hidden:
-            words.append(html[at:tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+            words.append(html[at:start])
+        at = end
         if name == "br":
             words.append(" ")
         if not name or name in _VOID:
             if name == "hr":
                 end_block()
             continue
-        if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is None:
+        if closing:
+            if not stack.by_name.get(name):
                 continue
-            if name in _INLINE and any(x[0] not in _INLINE for x in stack[depth:]):
+            depth = stack.by_name[name][-1]
+            if name in _INLINE and stack.blocks and stack.blocks[-1] > depth:
                 continue
-            if name not in _INLINE or (stack[depth - 1][1:3] if depth else top[:2]) != (place, wrapper):
+            if name not in _INLINE or stack.state(depth)[:2] != (place, wrapper):
                 end_block()
-            del stack[depth:]
+            stack.cut(depth)
         else:
+            named, unseen = _marks(attributes, place == IN_MAIN)
             around = name in _AROUND or name == "header" and place != IN_MAIN
             wraps = not around and name not in _MAIN and (
-                name == "form" or name not in ("html", "body") and _is_named_around(tag[4]))
+                name == "form" or name not in ("html", "body") and (named or unseen and name not in _INLINE))
             if name not in _INLINE or around or wraps:
                 end_block()
-                if name in _CLOSED_BY_NEXT and stack and stack[-1][0] == name:
-                    stack.pop()
-                    place, wrapper, hidden = stack[-1][1:] if stack else top
-            if tag[4].endswith("/") and name in _INLINE:
+                if name in _CLOSED_BY_NEXT and stack.elements and stack.elements[-1][0] == name:
+                    stack.cut(len(stack.elements) - 1)
+                    place, wrapper, hidden = stack.state()
+            if attributes.endswith("/") and name in _INLINE:
                 continue
             inner = OUTSIDE if around or place == OUTSIDE else IN_MAIN if name in _MAIN else place
             if wraps:
@@ -148,8 +237,8 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
                 wrappers.append(wrapper)
             elif name in _MAIN and inner == IN_MAIN and wrapper and not hidden:
                 wrapper.holds_article = True
-            stack.append((name, inner, wrapper, hidden or name in _HIDDEN))
-        place, wrapper, hidden = stack[-1][1:] if stack else top
+            stack.push(name, inner, wrapper, hidden or name in _HIDDEN or unseen and name in _INLINE)
+        place, wrapper, hidden = stack.state()
     if not hidden:
         words.append(html[at:])
     end_block()

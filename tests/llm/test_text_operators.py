@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import re
 from collections import Counter
 
@@ -246,6 +247,31 @@ def test_names_and_forms_never_hide_the_article():
         assert text(html) == "Body", html
 
 
+def test_parts_around_the_article_are_left_out():
+    text = lambda html: html_text.main_texts([html])[0]
+    for name in ("comment-list", "comments-area", "comments-section", "ad-slot", "related-posts", "site-header", "site-footer",
+                 "top-menu", "adSlot", "c-comment__list", "post-comments", "sidebar-1"):
+        for body in (f"<article><p>Body</p><div class='x {name}'>Other</div></article>", f"<div id={name}>Other</div><p>Body</p>"):
+            assert text(body) == "Body", body
+    for html in ("<p>Body</p><div hidden>x</div>", "<p>Body</p><div style='color:red;display: none'>x</div>",
+                 "<p>Bo<span hidden>x</span>dy</p>", "<div style=display:none><article>Body</article></div>",
+                 "<article><div class=header>Body</div></article>", "<div class=entry-header>Body</div>",
+                 "<p class='not hidden' data-hidden title='display:none'>Body</p>"):
+        assert text(html) == "Body", html
+
+
+def test_broken_markup_is_read_once():
+    # Made-up pages of unclosed markup: a scan that starts again at every tag would take minutes.
+    n = 100_000
+    for part in ("a <b ", "<![CDATA[ ", "<!x ", "<a b='", "<a \"'>", "<b>", "<i><p></b>", "<div class=menu>", "</p>", "<!--", "<a <a x",
+                 "<title", "<textarea>", "&#", "<a class "):
+        for html in (part * n, "<i>" + part * n + "</i>" * n, part * n + "'>\""):
+            started = time.process_time()
+            html_text.page_blocks(html)
+            assert time.process_time() - started < 10, part
+    assert html_text.main_texts(["a < b <i c='x>d</i> <p>e", "<p title='>'>f</p>g <h"]) == ["a < b d\ne", "f\ng <h"]
+
+
 def test_repeated_runs_of_a_host_are_removed_where_markup_is_silent(spark):
     rng = random.Random(10)
     notice = "All rights to these pages stay with the people who wrote them down"
