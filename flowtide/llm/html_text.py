@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flowtide.llm.text_arrays import SPACED_WORDS, Texts, Words, gram_hashes, mixed
 
@@ -366,22 +367,23 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     A null or empty page has an empty text. Pages whose address names no host form
     a host of their own. Hosts with more than ``group_chars`` characters are read
     in several groups, chosen by a hash of the page. Where some of their pages declare
-    no article, runs are first counted over all groups. Repeated rows get equal texts; a column called ``text`` is replaced.
+    no article, runs are first counted over all groups. Repeated rows get equal texts; a column called ``text`` is replaced, all others come back as they were.
     """
-    kept = [c for c in pages.columns if c != html and c.lower() not in ("text", "host", "host_group", "page_html")]
+    kept = [c for c in pages.columns if c != html and c.lower() != "text"]
     host = F.coalesce(F.regexp_extract(F.lower(F.col(f"`{url}`")), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     hosts = (pages.select(host.alias("host"), F.length(F.col(f"`{html}`")).alias("chars")).groupBy("host")
              .agg(F.sum("chars").alias("chars")).where(F.col("chars") > group_chars)
              .select("host", F.ceil(F.col("chars") / group_chars).alias("groups"))).persist()
     divided = F.broadcast(hosts) if hosts.count() <= MAX_BROADCAST_HOSTS else hosts
-    rows = (pages.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("page_html"),
+    rows = (pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("kept"), F.col(f"`{url}`").alias("page_url"), F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("page_html"),
                          host.alias("host"))
             .join(divided, "host", "left")
-            .withColumn("host_group", F.pmod(F.xxhash64(F.col(f"`{url}`"), F.xxhash64("page_html")), F.coalesce("groups", F.lit(1)))))
+            .withColumn("host_group", F.pmod(F.xxhash64("page_url", F.xxhash64("page_html")), F.coalesce("groups", F.lit(1))))
+            .drop("page_url"))
 
     def texts(group: pa.Table, shared: np.ndarray | None = None) -> pa.Table:
         found = main_texts(group["page_html"].to_pylist(), group["host"][0].as_py(), shared)
-        return group.select(kept).append_column("text", pa.array(found, pa.string()))
+        return group.select(["kept"]).append_column("text", pa.array(found, pa.string()))
 
     def run(group: pa.Table) -> pa.Table:
         return texts(group)
@@ -389,15 +391,15 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     def run_with_shared(group: pa.Table, shared: pa.Table) -> pa.Table:
         return texts(group, shared["run"].to_numpy())
 
-    schema = ", ".join([*(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in kept), "text string"])
+    schema = StructType([rows.schema["kept"], StructField("text", StringType())])
     # Only pages that declare no article need the runs of other groups.
     silent = (rows.where(F.col("groups").isNotNull()).select("host", "page_html")
               .mapInArrow(_undeclared_hosts, "host string").distinct().persist())
     if silent.isEmpty():
-        return rows.drop("groups").groupBy("host", "host_group").applyInArrow(run, schema)
+        return rows.drop("groups").groupBy("host", "host_group").applyInArrow(run, schema).select("kept.*", "text")
     parts = rows.drop("groups").withColumn("part", F.xxhash64("host", "host_group"))
     counted = parts.select("host", "part", "page_html").join(silent, "host", "left_semi")
     shared = (counted.groupBy("part").applyInArrow(_group_runs, "part long, run long, page long")
               .groupBy("run").agg(F.collect_set("page").alias("on"), F.collect_set("part").alias("parts"))
               .where(F.size("on") >= SHARED_PAGES).select("run", F.explode("parts").alias("part")))
-    return parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(run_with_shared, schema)
+    return parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(run_with_shared, schema).select("kept.*", "text")

@@ -272,6 +272,16 @@ def test_broken_markup_is_read_once():
     assert html_text.main_texts(["a < b <i c='x>d</i> <p>e", "<p title='>'>f</p>g <h"]) == ["a < b d\ne", "f\ng <h"]
 
 
+def test_pages_keep_columns_of_any_name(spark):
+    names = ["url", "host", "groups", "host_group", "page_html", "page_url", "part", "kept", "a b.c"]
+    rows = [[f"http://{i % 2}.example/{i}", *(f"{name}{i}" for name in names[1:]), f"<p>{i}</p>"] for i in range(6)]
+    pages = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in [*names, "html"]))
+    for group_chars in (1_000_000, 10):
+        got = html_text.extract_main_text(pages, group_chars=group_chars)
+        assert got.columns == [*names, "text"]
+        assert sorted(map(list, got.collect())) == sorted(r[:-1] + [str(i)] for i, r in enumerate(rows))
+
+
 def test_repeated_runs_of_a_host_are_removed_where_markup_is_silent(spark):
     rng = random.Random(10)
     notice = "All rights to these pages stay with the people who wrote them down"
