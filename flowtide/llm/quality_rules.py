@@ -87,8 +87,8 @@ def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, fold: np.ndarray,
                 most_rules: int = 16) -> list[RejectRule]:
     """Learns an ordered list of rules that reject the ``bad`` rows.
 
-    ``fold`` marks the rows that only prune and judge rules. Without bad rows, or
-    when no precise rule exists, the list is empty and rejects nothing.
+    ``fold`` marks the rows that only prune and judge rules: one that isn't precise on
+    them ends the list. Without bad rows the list is empty and rejects nothing.
     """
     rules: list[RejectRule] = []
     left = np.ones(len(bad), bool)
@@ -106,7 +106,8 @@ def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, fold: np.ndarray,
         if not best[1]:
             break
         everywhere = _covered(best[1], rows, len(bad)) & left
-        precision = float(bad[everywhere].mean()) if everywhere.any() else 0.0
+        judged = everywhere & fold
+        precision = float(bad[judged].mean()) if judged.any() else 0.0
         if precision < least_precision or everywhere.sum() < least_rows:
             break
         rules.append(RejectRule(best[1], precision))
@@ -134,9 +135,13 @@ def labelled_sample(labels: DataFrame, key: str, label: str, most: int = MAX_LAB
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
-              text: str = "text", **options) -> list[RejectRule]:
-    """Learns rules from a bounded sample of labelled documents (label 0: reject)."""
-    sample = F.broadcast(labelled_sample(labels, key, label).select(
+              text: str = "text", most_labelled: int = MAX_LABELLED, **options) -> list[RejectRule]:
+    """Learns rules from labelled documents (label 0: reject).
+
+    At most about ``most_labelled`` of them are used, a sample chosen by a hash of the key.
+    ``options`` are those of :func:`learn_rules`.
+    """
+    sample = F.broadcast(labelled_sample(labels, key, label, most_labelled).select(
         F.col(key).alias("sample_key"), F.col(label).alias("sample_label")))
     chosen = docs.select(F.col(key).alias("sample_key"), F.col(text).alias("text")).join(sample, "sample_key")
     rows = (with_statistics(chosen, drop_text=True)

@@ -217,6 +217,17 @@ def page(body, host="a.example"):
     return f"http://{host}/{hashlib.md5(body.encode()).hexdigest()}", f"<html><head><title>T</title></head><body>{body}</body></html>"
 
 
+def test_rules_are_judged_by_rows_that_did_not_grow_them():
+    rng = np.random.default_rng(9)
+    fold = np.arange(600) % 3 == 0
+    value = rng.random(600)
+    high = value > 0.7
+    learned = quality_rules.learn_rules({"share": value}, high, fold)
+    assert len(learned) == 1 and learned[0].precision == 1.0
+    # The same pattern does not hold in the other fold, so no rule may come of it.
+    assert quality_rules.learn_rules({"share": value}, high & ~fold, fold) == []
+
+
 def test_main_text_of_marked_up_pages(spark):
     cases = [
         (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
