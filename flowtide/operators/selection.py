@@ -16,34 +16,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtide.functions.columns import quoted
-from flowtide.operators.profiling import SKETCH_ACCURACY, stack_columns
 from flowtide.schema import CLASS
 from flowtide.sources.lake import working_folder
 
 
-def group_starts(df: DataFrame, columns: Sequence[str], groups: int, parts: int = 256) -> dict[str, np.ndarray]:
+def group_starts(df: DataFrame, columns: Sequence[str], groups: int, parts: int = 512) -> dict[str, np.ndarray]:
     """The least value of each group of each column, in order.
 
     A value's group is ``floor(groups * s / n)``, where ``s`` of the ``n`` rows have a
-    smaller value, so equal values share a group and groups can be missing. Equal values
-    are counted together first; ranges of about equal size are then summed up on
-    their own, each starting from the totals of the ranges below it.
+    smaller value, so equal values share a group and groups can be missing. Approximate
+    quantiles cut every column into ranges, whose rows are counted exactly. Only ranges
+    in which a group begins are looked at value by value, so few values are shuffled.
     """
-    rows = stack_columns(df, [(c, f"CAST({quoted(c)} AS DOUBLE)") for c in columns], "name, value")
-    counts = rows.groupBy("name", "value").agg(F.count("*").alias("rows"))
-    cuts = counts.groupBy("name").agg(
-        F.sum("rows").alias("total"), F.percentile_approx("value", [i / parts for i in range(1, parts)], SKETCH_ACCURACY).alias("cuts"))
-    placed = (counts.join(F.broadcast(cuts), "name")
-              .withColumn("part", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts"))
-    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("name", "part").agg(F.sum("rows").alias("part_rows"))
-              .select("name", "part", F.coalesce(F.sum("part_rows").over(before), F.lit(0)).alias("start")))
-    within = Window.partitionBy("name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    smaller = F.col("start") + F.coalesce(F.sum("rows").over(within), F.lit(0))
-    found = (placed.join(F.broadcast(starts), ["name", "part"])
-             .select("name", "value", F.floor(groups * smaller / F.col("total")).alias("group"))
-             .groupBy("name", "group").agg(F.min("value").alias("least")).collect())
-    return {c: np.array(sorted(r["least"] for r in found if r["name"] == c)) for c in columns}
+    spark = df.sparkSession
+    values = df.selectExpr(*(f"CAST({quoted(c)} AS DOUBLE) AS c{i}" for i, c in enumerate(columns)))
+    # Read once: every later step must cut at the same values. Adding 0.0 makes -0.0 equal to 0.0.
+    cuts = [np.unique(np.array(q) + 0.0) for q in values.approxQuantile(values.columns, [i / parts for i in range(parts + 1)], 0.25 / parts)]
+
+    def ranges(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values of column ``i`` and their ranges: ``2 * j + 1`` equals cut ``j``, ``2 * j`` lies below it."""
+        own = np.asarray(batch[i]) + 0.0
+        return own, np.searchsorted(cuts[i], own, "left") + np.searchsorted(cuts[i], own, "right")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(cuts), 2 * parts + 4), np.int64)
+        for batch in batches:
+            for i in range(len(cuts)):
+                total[i] += np.bincount(ranges(batch, i)[1], minlength=total.shape[1])
+        i, at = np.nonzero(total)
+        yield pa.RecordBatch.from_pydict({"i": pa.array(i, pa.int32()), "range": pa.array(at, pa.int32()), "rows": pa.array(total[i, at], pa.int64())})
+
+    total = np.zeros((len(cuts), 2 * parts + 4), np.int64)
+    for i, at, rows in values.mapInArrow(count, "i int, range int, rows long").groupBy("i", "range").agg(F.sum("rows")).collect():
+        total[i, at] = rows
+    n, found, searched = int(total[0].sum()), [{} for _ in cuts], []
+    for i, at in zip(*map(np.ndarray.tolist, np.nonzero(total))):
+        before = int(total[i, :at].sum())
+        first, last = groups * before // n, groups * (before + int(total[i, at]) - 1) // n
+        if at % 2:
+            found[i].setdefault(first, float(cuts[i][at // 2]))
+        elif first != last or first not in found[i]:
+            searched.append((i, at, before))
+            found[i].setdefault(first, float("inf"))
+    wanted = [np.array([at for j, at, _ in searched if j == i], np.int64) for i in range(len(cuts))]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(cuts)):
+                own, at = ranges(batch, i)
+                kept = np.isin(at, wanted[i])
+                yield pa.RecordBatch.from_pydict({"i": pa.array(np.full(kept.sum(), i), pa.int32()), "range": pa.array(at[kept], pa.int32()), "value": pa.array(own[kept])})
+
+    if searched:
+        counts = values.mapInArrow(pick, "i int, range int, value double").groupBy("i", "range", "value").agg(F.count("*").alias("rows"))
+        within = Window.partitionBy("i", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        smaller = F.col("before") + F.coalesce(F.sum("rows").over(within), F.lit(0))
+        starts = spark.createDataFrame(searched, "i int, range int, before long")
+        for i, group, least in (counts.join(F.broadcast(starts), ["i", "range"])
+                                .select("i", "value", F.floor(groups * smaller / n).alias("group"))
+                                .groupBy("i", "group").agg(F.min("value")).collect()):
+            found[i][group] = min(least, found[i].get(group, least))
+    return {c: np.array(sorted(found[i].values())) for i, c in enumerate(columns)}
 
 
 def joint_counts(grouped: DataFrame, columns: int, groups: int, classes: int, given: int | None) -> np.ndarray:

@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from flowtide.operators.selection import choose_features
+from flowtide.operators.selection import choose_features, group_starts
 
 
 def plain_information(x, y, given):
@@ -49,3 +50,20 @@ def test_chosen_columns_equal_a_plain_version(spark):
         assert [x for g in got for x in g[2:]] == pytest.approx([x for e in expected for x in e[2:]], abs=1e-9)
     assert [g[1] for g in got].index("copy") > 2
     assert choose_features(df.limit(0), names).count() == 0
+
+
+def test_groups_of_many_values_are_exact_in_any_order_of_rows(spark):
+    def in_another_order_each_time(batches):
+        for batch in batches:
+            yield batch.sample(frac=1)
+
+    df = spark.range(0, 400_000, 1, 12).selectExpr(
+        "CAST(pmod(xxhash64(id), 1000000007) AS DOUBLE) AS a", "IF(id % 3 = 0, 0, pmod(hash(id), 300001)) AS b",
+        "CAST(id % 7 AS DOUBLE) AS c", "IF(id % 2 = 0, -0.0D, 0.0D) AS d")
+    values, starts = df.toPandas(), group_starts(df.mapInPandas(in_another_order_each_time, df.schema), df.columns, 10)
+    for c in df.columns:
+        own = np.sort(values[c].to_numpy(float) + 0.0)
+        least = np.unique(own)
+        groups, first = np.unique(10 * np.searchsorted(own, least) // len(own), return_index=True)
+        assert starts[c].tolist() == least[first].tolist()
+        assert groups.max() < 10
