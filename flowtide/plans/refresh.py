@@ -65,7 +65,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence)
     column by the rows of ``df``, and leaves all others untouched. A partition that has
     no rows any more is overwritten with an empty file."""
     seen = Observation()
-    write_layer(df.observe(seen, F.collect_set(column).alias("values")).hint("rebalance", column), path, [column],
+    write_layer(df.observe(seen, F.collect_set(column).alias("values")), path, [column],
                 mode="overwrite", dynamic_overwrite=True)
     gone = sorted(set(values) - set(seen.get["values"]))
     if gone:

@@ -1,6 +1,6 @@
 from bucket_fixture import HEADER, flow_line, make_bucket
 
-from flowtide.plans.layers import build_bronze, build_silver, ingest_raw_captures
+from flowtide.plans.layers import build_bronze, build_silver, ingest_raw_captures, write_silver
 from flowtide.sources.bucket import CAPTURE_FOLDER, capture_files
 
 
@@ -73,3 +73,15 @@ def test_union_by_name_keeps_duplicates(spark):
     rows = sorted(map(tuple, union_captures([a, b, a]).select("Z", "A", "Label").collect()),
                   key=str)
     assert rows == sorted([(None, "1", "x"), ("z", "1", "x"), (None, "1", "x")], key=str)
+
+
+def test_layers_are_written_without_a_shuffle(spark, scratch):
+    spark.range(0, 4000, 1, 4).selectExpr("id AS line_no", "CAST(id % 5 AS STRING) AS Label").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    spark.sparkContext.setJobGroup("write silver", "")
+    write_silver(rows, f"{scratch}/silver")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup("write silver")
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in jobs) == 1
+    assert spark.read.parquet(f"{scratch}/silver").groupBy("Label").count().where("count = 800").count() == 5
