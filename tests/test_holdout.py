@@ -5,6 +5,7 @@ import random
 import pytest
 from bucket_fixture import made_up_gold
 
+from flowtide.operators import models
 from flowtide.operators.evaluation import alert_curves, alert_thresholds, holdout_leakage
 from flowtide.plans import learning
 
@@ -27,6 +28,16 @@ def test_the_best_forest_is_chosen_without_the_test_rows(spark):
     assert again[best].test_f1 < rows[best].test_f1
 
 
+def test_compared_forests_share_their_ordered_rows(spark, monkeypatch):
+    split = made_up_gold(spark, 60).selectExpr("*", "IF(line_no % 4 = 0, 'validation', 'train') AS split")
+    orders, in_order = [], models.in_fixed_order
+    monkeypatch.setattr(models, "in_fixed_order", lambda rows: orders.append(1) or in_order(rows))
+    best, _ = learning.tune_forest(split, (2,), (1, 3), seed=5)
+    assert len(orders) == 1
+    alone = models.train_random_forest(split.where("split = 'train'"), seed=5, num_trees=2, max_depth=best.stages[1].getOrDefault("maxDepth"))
+    assert learning.same_predictions(best, alone, split)
+
+
 def test_later_days_are_predicted_from_earlier_ones(spark):
     gold = made_up_gold(spark, 400, ("12-10-2026", "13-10-2026", "none"))
     late = gold.where("object_key LIKE '%13-10%' AND Ataque = 0").limit(5).selectExpr(*gold.columns[:-1], "9.0D AS Ataque")
