@@ -31,6 +31,13 @@ def test_weeks_equal_a_plain_version(spark):
         assert tuple(empty)[2:] == (len(values), len(values), 0) + (None,) * 6
 
 
+def test_a_day_is_one_group_whatever_its_columns(spark):
+    flows = spark.createDataFrame([("a", 1.0, 2)], "date string, `x/s` double, y int")
+    plan = daily_profiles(flows, ["x/s", "y"])._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the last step to the first: columns become rows after the grouping.
+    assert -1 < plan.find("Generate stack") < plan.find("Aggregate [date")
+
+
 def test_only_days_with_changed_files_are_profiled_again(spark, scratch):
     def flows(**days):
         rows = [(day, float(value)) for day, values in days.items() for value in values]
