@@ -57,12 +57,13 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 
 def landed_captures(lines: DataFrame, columns: Sequence[str], folder: str = CAPTURE_FOLDER,
-                    min_rows: int = MIN_ROWS) -> DataFrame:
+                    min_rows: int = MIN_ROWS, files_bound: int | None = None) -> DataFrame:
     """The lines of whole capture files, fields bound to ``columns`` by each file's own
-    header, with the day key ``date``. Files under ``min_rows`` data rows are skipped."""
+    header, with the day key ``date``. Files under ``min_rows`` data rows are skipped.
+    With ``files_bound``, the most files there can be, lines need no shuffle to meet their header."""
     files = (file_line_summary(lines).where(F.col("data_rows") >= min_rows)
              .withColumn("day_key", capture_key(F.col("object_key"), folder)))
-    return parse_lines(lines, files, list(columns))
+    return parse_lines(lines, files, list(columns), files_bound)
 
 
 def ingest_stream(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
@@ -75,7 +76,8 @@ def ingest_stream(spark: SparkSession, landing: str, bronze: str, checkpoint: st
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows are stored as text before they are typed; both at once make too large a plan.
         with landed_lines(batch, landing) as lines, working_folder(spark) as text:
-            landed_captures(lines, INPUT_COLUMNS, min_rows=min_rows).write.parquet(text)
+            captures = landed_captures(lines, INPUT_COLUMNS, min_rows=min_rows, files_bound=batch.count())
+            captures.write.option("compression", "zstd").parquet(text)
             write_bronze(build_bronze(spark.read.parquet(text)), _batch_folder(bronze, batch_id), mode="overwrite")
 
     return _started(spark, landing, ingest_batch, checkpoint, available_now)
@@ -96,7 +98,7 @@ def label_count_stream(spark: SparkSession, landing: str, counts: str, checkpoin
     """
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         with landed_lines(batch, landing) as lines:
-            flows = drop_header_rows(landed_captures(lines, [LABEL]))
+            flows = drop_header_rows(landed_captures(lines, [LABEL], files_bound=batch.count()))
             (flows.groupBy(DAY, LABEL).agg(F.count(F.lit(1)).alias("flows"))
              .write.mode("overwrite").parquet(_batch_folder(counts, batch_id)))
 
@@ -130,7 +132,7 @@ def burst_stream(spark: SparkSession, landing: str, counts: str, checkpoint: str
             first = (known.where(F.col("batch") == batch_id).groupBy("mark").agg(F.min("object_key").alias("object_key"))
                      .join(known.where(F.col("batch") < batch_id), "mark", "left_anti"))
             flows = drop_header_rows(landed_captures(lines.join(first.select("object_key"), "object_key", "left_semi"),
-                                                     [TIMESTAMP, LABEL], min_rows=min_rows))
+                                                     [TIMESTAMP, LABEL], min_rows=min_rows, files_bound=batch.count()))
             window = F.window(parse_flow_timestamp(TIMESTAMP), "10 minutes")["start"].alias("window_start")
             (flows.groupBy(window, LABEL).agg(F.count(F.lit(1)).alias("flows")).where("window_start IS NOT NULL")
              .write.mode("overwrite").parquet(_batch_folder(f"{counts.rstrip('/')}/windows", batch_id)))

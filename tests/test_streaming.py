@@ -8,7 +8,7 @@ from bucket_fixture import HEADER, flow_line
 
 from flowtide.sources.bucket import CAPTURE_FOLDER
 from flowtide.sources.lake import shared_dir
-from flowtide.streaming.jobs import burst_stream, ingest_stream, read_bursts, read_ingested
+from flowtide.streaming.jobs import burst_stream, ingest_stream, landed_captures, read_bursts, read_ingested
 
 
 def land(folder, name, lines, hour):
@@ -69,3 +69,11 @@ def test_bursts_count_late_files_and_leave_out_repeated_ones(spark, scratch):
     got = {(r["window_start"].minute, r["Label"]): (r["flows"], r["all_flows"]) for r in read_bursts(spark, counts, 4).collect()}
     assert got == {(0, "DoS"): (5, 11), (10, "DoS"): (4, 4)}
     assert read_bursts(spark, counts, 6).count() == 0
+
+
+def test_lines_of_few_files_meet_their_header_without_a_shuffle(spark):
+    lines = spark.createDataFrame([(f"{CAPTURE_FOLDER}a_1.csv", i, text) for i, text in enumerate(["Label", "Benign"], 1)],
+                                  "object_key string, line_no long, line string")
+    captures = landed_captures(lines, ["Label"], min_rows=1, files_bound=1)
+    assert "strategy=broadcast" in captures._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in captures.collect()] == [(f"{CAPTURE_FOLDER}a_1.csv", 2, "a", "Benign")]
