@@ -1,7 +1,11 @@
+from glob import glob
+
+import pyarrow.parquet as pq
 from bucket_fixture import HEADER, flow_line, make_bucket
 
 from flowtide.plans.layers import build_bronze, build_silver, ingest_raw_captures, write_silver
 from flowtide.sources.bucket import CAPTURE_FOLDER, capture_files
+from flowtide.sources.lake import write_layer
 
 
 def test_gate_counts_rows_after_the_header(spark):
@@ -85,3 +89,11 @@ def test_layers_are_written_without_a_shuffle(spark, scratch):
     jobs = tracker.getJobIdsForGroup("write silver")
     assert sum(len(tracker.getJobInfo(job).stageIds) for job in jobs) == 1
     assert spark.read.parquet(f"{scratch}/silver").groupBy("Label").count().where("count = 800").count() == 5
+
+
+def test_layers_store_values_without_dictionaries(spark, scratch):
+    rows = spark.range(1000).selectExpr("id % 2 AS part", "CAST(id % 7 AS DOUBLE) AS number", "CAST(id % 5 AS STRING) AS text")
+    write_layer(rows, f"{scratch}/layer", ["part"])
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in glob(f"{scratch}/layer/part=*/*.parquet")]
+    assert {g.column(i).has_dictionary_page for g in groups for i in range(2)} == {False}
+    assert sorted(spark.read.parquet(f"{scratch}/layer").select(rows.columns).collect()) == sorted(rows.collect())
